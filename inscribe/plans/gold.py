@@ -69,7 +69,11 @@ def _finish(rows: DataFrame, key: list[str], order: list[Column], out_schema, se
 
 DETAIL_KEY = ["customer_id", "policy_id", "claim_id"]
 _DETAIL_SORT = [f.name for f in schemas.GOLD_DETAIL.fields if f.name not in schemas.LINEAGE_COLUMNS]
-DETAIL_ORDER = [F.col("_link_src").desc_nulls_last()] + _asc(_DETAIL_SORT)
+
+
+def detail_order() -> list[Column]:
+    """Latest link source date first, then the output columns ascending, NULLs last."""
+    return [F.col("_link_src").desc_nulls_last()] + _asc(_DETAIL_SORT)
 
 
 def gold_detail(silver: Silver, as_of=config.DEFAULT_AS_OF) -> DataFrame:
@@ -127,7 +131,7 @@ def gold_detail(silver: Silver, as_of=config.DEFAULT_AS_OF) -> DataFrame:
     unlinked = people.join(links.select("customer_id").distinct(), "customer_id", "left_anti")
 
     rows = _union([with_claims, without_claims, unlinked])
-    return _finish(rows, DETAIL_KEY, DETAIL_ORDER, schemas.GOLD_DETAIL, "||", as_of)
+    return _finish(rows, DETAIL_KEY, detail_order(), schemas.GOLD_DETAIL, "||", as_of)
 
 
 # --- gold summary ----------------------------------------------------------
@@ -154,7 +158,11 @@ def summary_inputs(silver: Silver) -> dict[str, DataFrame]:
 
 SUMMARY_KEY = ["customer_id", "policy_id"]
 _SUMMARY_SORT = [f.name for f in schemas.GOLD_SUMMARY.fields if f.name not in schemas.LINEAGE_COLUMNS]
-SUMMARY_ORDER = _asc(_SUMMARY_SORT)
+
+
+def summary_order() -> list[Column]:
+    """The output columns ascending, NULLs last."""
+    return _asc(_SUMMARY_SORT)
 
 
 def gold_summary_rows(silver: Silver, as_of=config.DEFAULT_AS_OF) -> DataFrame:
@@ -181,8 +189,7 @@ def gold_summary_rows(silver: Silver, as_of=config.DEFAULT_AS_OF) -> DataFrame:
     policies = r["policies"].select(
         F.col("policy_id").alias("link_policy_id"), "policy_id", "policy_type", "premium", "coverage_amount")
     underwriting = r["underwriting"].select(
-        "customer_id", F.col("policy_id").alias("link_policy_id"),
-        null_if_negative("risk_score").alias("risk_score"), "approval_status")
+        "customer_id", "policy_id", null_if_negative("risk_score").alias("risk_score"), "approval_status")
     dataset = r["dataset"].filter(F.col("customer_id").isNotNull()).select(
         "customer_id", F.col("credit_score").alias("ds_credit_score"),
         F.col("risk_profile").alias("ds_risk_profile"), F.col("claims_history").alias("ds_claims_history"))
@@ -191,13 +198,13 @@ def gold_summary_rows(silver: Silver, as_of=config.DEFAULT_AS_OF) -> DataFrame:
     linked = (
         links.join(people, "customer_id", "inner")
         .join(policies, "link_policy_id", "left")
-        .join(underwriting, ["customer_id", "link_policy_id"], "left")
+        .join(underwriting, ["customer_id", "policy_id"], "left")
     )
     unlinked = people.join(links.select("customer_id").distinct(), "customer_id", "left_anti")
     rows = _union([linked, unlinked]).withColumn(
         "policy_duration", duration_days("start_date", "end_date"))
     schema = T.StructType(schemas.GOLD_SUMMARY.fields + [T.StructField("credit_score_missing", T.BooleanType())])
-    return _finish(rows, SUMMARY_KEY, SUMMARY_ORDER, schema, ":", as_of)
+    return _finish(rows, SUMMARY_KEY, summary_order(), schema, ":", as_of)
 
 
 def gold_summary(silver: Silver, as_of=config.DEFAULT_AS_OF) -> DataFrame:

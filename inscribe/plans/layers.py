@@ -9,6 +9,8 @@ those two feeds and only the columns it uses.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from inscribe import config
@@ -17,23 +19,23 @@ from inscribe.plans.bronze import read_bronze
 from inscribe.sources.feeds import read_bronze_of
 
 
-class LazyTables(dict):
-    """A mapping whose values are built on first access."""
+class LazyTables(Mapping):
+    """A read-only mapping whose values are built on first access."""
 
     def __init__(self, builders):
-        super().__init__()
-        self._builders = builders
+        self._builders = dict(builders)
+        self._built: dict = {}
 
-    def __missing__(self, key):
-        value = self._builders[key]()
-        self[key] = value
-        return value
+    def __getitem__(self, key):
+        if key not in self._built:
+            self._built[key] = self._builders[key]()
+        return self._built[key]
 
-    def __contains__(self, key):
-        return key in self._builders
+    def __iter__(self):
+        return iter(self._builders)
 
-    def keys(self):
-        return self._builders.keys()
+    def __len__(self):
+        return len(self._builders)
 
 
 def _silver(bronze_of, as_of) -> LazyTables:

@@ -177,7 +177,11 @@ def relation_stage(bronze: DataFrame, as_of=config.DEFAULT_AS_OF, cutoff: _dt.da
 
 
 RELATION_KEY = ["customer_id", "policy_id", "start_date"]
-RELATION_ORDER = latest_first(["src_transaction_date"], ["end_date", "status", "received_at"])
+
+
+def relation_order() -> list[Column]:
+    """Latest source date first, then end date, status and arrival time ascending, NULLs last."""
+    return latest_first(["src_transaction_date"], ["end_date", "status", "received_at"])
 
 
 def silver_relation(bronze: DataFrame, as_of=config.DEFAULT_AS_OF, cutoff: _dt.date = config.RELATION_CUTOFF) -> DataFrame:
@@ -190,7 +194,7 @@ def silver_relation(bronze: DataFrame, as_of=config.DEFAULT_AS_OF, cutoff: _dt.d
         "customer_id", "policy_id", "start_date", "end_date", "status", "src_transaction_date", "received_at",
     )
     return (
-        keep_first(valid, RELATION_KEY, RELATION_ORDER)
+        keep_first(valid, RELATION_KEY, relation_order())
         .withColumn("record_uuid", record_uuid())
         .withColumn("record_hash_id", record_hash(RELATION_KEY))
         .select(*[f.name for f in schemas.SILVER_RELATION.fields])
