@@ -291,3 +291,18 @@ def approx_distinct_customers_by_policy_type_job(spark: SparkSession, raw_dir: s
 
 def profile_conflicts_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     return R.profile_conflicts(gold_summary_job(spark, raw_dir))
+
+
+def clear_identity_leak_check_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Text columns of the silver and gold outputs that contain a clear identity number (expected: none)."""
+    from inscribe.plans.leaks import clear_identity_leak_check, clear_numbers
+    silver = silver_from_raw(spark, raw_dir, AS_OF)
+    outputs = {
+        "silver_customer": silver["silver_customer"],
+        "silver_identity": silver["silver_identity"],
+        "silver_insurance_dataset": silver["silver_insurance_dataset"],
+        "gold_detail": G.gold_detail(silver, AS_OF),
+        "gold_summary": G.gold_summary(silver, AS_OF),
+    }
+    feeds = _feeds(spark, raw_dir, ["raw_customers", "raw_customer_identity", "raw_insurance_dataset"])
+    return clear_identity_leak_check(outputs, clear_numbers(feeds))
