@@ -25,8 +25,10 @@ def record_uuid() -> Column:
     return F.expr("uuid()")
 
 
-def audit_timestamp(as_of: "_dt.datetime | str | None" = None) -> Column:
-    """Processing time, the same for all rows: ``as_of`` or the query's start time."""
+def audit_timestamp(as_of: "_dt.datetime | str | Column | None" = None) -> Column:
+    """Processing time, the same for all rows: ``as_of`` (a time or a Column) or the query's start time."""
     if as_of is None:
         return F.current_timestamp()
+    if isinstance(as_of, Column):
+        return as_of.cast("timestamp")
     return F.lit(as_timestamp(as_of)).cast("timestamp")

@@ -306,3 +306,41 @@ def clear_identity_leak_check_job(spark: SparkSession, raw_dir: str) -> DataFram
     }
     feeds = _feeds(spark, raw_dir, ["raw_customers", "raw_customer_identity", "raw_insurance_dataset"])
     return clear_identity_leak_check(outputs, clear_numbers(feeds))
+
+
+# --- streams over the raw folder ---------------------------------------------------
+
+def stream_land_claims_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from inscribe.streaming.claims import stream_land_claims
+    run = run_folder(spark, "stream_land_claims")
+    return stream_land_claims(spark, raw_dir, f"{run}/bronze_claims", f"{run}/checkpoint")
+
+
+def stream_silver_claims_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from inscribe.streaming.claims import stream_silver_claims
+    run = run_folder(spark, "stream_silver_claims")
+    return stream_silver_claims(spark, raw_dir, f"{run}/silver_claim", f"{run}/checkpoint")
+
+
+def stream_silver_relation_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from inscribe.streaming.relation import stream_silver_relation
+    run = run_folder(spark, "stream_silver_relation")
+    return stream_silver_relation(spark, raw_dir, f"{run}/silver_relation", f"{run}/checkpoint")
+
+
+def stream_claim_alerts_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from inscribe.streaming.claims import latest_policies_from_raw, stream_claim_alerts
+    run = run_folder(spark, "stream_claim_alerts")
+    return stream_claim_alerts(spark, raw_dir, latest_policies_from_raw(spark, raw_dir), run, f"{run}/checkpoint")
+
+
+def stream_customer_null_monitor_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from inscribe.streaming.monitor import stream_customer_null_monitor
+    run = run_folder(spark, "stream_customer_null_monitor")
+    return stream_customer_null_monitor(spark, raw_dir, f"{run}/per_day", f"{run}/checkpoint")
+
+
+def stream_gold_summary_refresh_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from inscribe.streaming.gold import stream_gold_summary_refresh
+    run = run_folder(spark, "stream_gold_summary")
+    return stream_gold_summary_refresh(spark, raw_dir, run, f"{run}/checkpoint")
