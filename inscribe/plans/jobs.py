@@ -344,3 +344,26 @@ def stream_gold_summary_refresh_job(spark: SparkSession, raw_dir: str) -> DataFr
     from inscribe.streaming.gold import stream_gold_summary_refresh
     run = run_folder(spark, "stream_gold_summary")
     return stream_gold_summary_refresh(spark, raw_dir, run, f"{run}/checkpoint")
+
+
+# --- learned scores ------------------------------------------------------------------
+
+def investigation_model_job(spark: SparkSession, raw_dir: str, model_path: str | None = None) -> DataFrame:
+    """Score every silver claim's need for investigation; the model is saved and its held-out AUC logged."""
+    from inscribe.plans.models import investigation_model
+    scored, _ = investigation_model(silver_from_raw(spark, raw_dir, AS_OF),
+                                    model_path or run_folder(spark, "investigation_model"))
+    return scored
+
+
+def approval_model_job(spark: SparkSession, raw_dir: str, model_path: str | None = None) -> DataFrame:
+    """Predicted approval outcome per underwriting row; the model is saved and its held-out accuracy logged."""
+    from inscribe.plans.models import approval_model
+    scored, _ = approval_model(silver_from_raw(spark, raw_dir, AS_OF), model_path or run_folder(spark, "approval_model"))
+    return scored
+
+
+def fuzzy_customer_matches_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Customer ids that look like the same person: same birth date, names within one edit."""
+    from inscribe.plans.matching import fuzzy_customer_matches
+    return fuzzy_customer_matches(_feeds(spark, raw_dir, ["raw_customers", "raw_insurance_dataset"]))
