@@ -4,13 +4,17 @@ Field values come out as text: a JSON string decoded, a JSON number as written
 in the document, JSON null or a missing key as NULL.  Spark's JSON reader
 re-renders decimal numbers (``41.70`` becomes ``41.7``), so for number tokens
 with a fraction or exponent the written text is taken from the document.
+
+``parse_json_fields`` parses each document once, in its own projection, and
+derives every field from the parsed struct; building one ``from_json`` per
+field would parse the same document once per field.
 """
 
 from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,16 +27,34 @@ def json_valid_object(data: "Column | str") -> Column:
     return F.coalesce(F.json_object_keys(d).isNotNull() & d.rlike(r"\}\s*$"), F.lit(False))
 
 
+def _field_value(doc: Column, text: Column, field: str) -> Column:
+    parsed = doc.getField(field)
+    written = F.regexp_extract(text, '"' + re.escape(field) + r'"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+    rendered_decimal = parsed.rlike(r"^-?[0-9]+(\.[0-9]+)?E-?[0-9]+$|^-?[0-9]+\.[0-9]+$")
+    return F.when(rendered_decimal, F.coalesce(F.nullif(written, F.lit("")), parsed)).otherwise(parsed)
+
+
 def json_text_fields(data: "Column | str", fields: list[str]) -> dict[str, Column]:
-    """Top-level ``fields`` of a JSON object document as text columns (NULL for invalid documents)."""
+    """Column expressions for top-level ``fields`` (NULL for invalid documents).
+
+    Convenient inside a ``select`` over few rows; for tables prefer
+    ``parse_json_fields``, which parses each document only once.
+    """
     d = as_col(data)
     schema = T.StructType([T.StructField(f, T.StringType(), True) for f in fields])
     doc = F.from_json(d, schema)
     valid = json_valid_object(d)
-    out = {}
-    for f in fields:
-        parsed = doc.getField(f)
-        written = F.regexp_extract(d, '"' + re.escape(f) + r'"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
-        value = F.when(parsed.rlike(r"[.eE]") & (written != ""), written).otherwise(parsed)
-        out[f] = F.when(valid, value)
-    return out
+    return {f: F.when(valid, _field_value(doc, d, f)) for f in fields}
+
+
+def parse_json_fields(df: DataFrame, fields: list[str], data_col: str = "data", keep: list[str] | None = None,
+                      valid_col: str | None = "valid_document") -> DataFrame:
+    """``keep`` columns, one text column per top-level field and a validity flag, parsing each document once."""
+    keep = [c for c in (keep if keep is not None else df.columns) if c != data_col]
+    schema = T.StructType([T.StructField(f, T.StringType(), True) for f in fields])
+    staged = df.select(*keep, F.col(data_col).alias("_json"), F.from_json(F.col(data_col), schema).alias("_doc"))
+    staged = staged.withColumn("_valid", json_valid_object(F.col("_json")))
+    cols = [F.when(F.col("_valid"), _field_value(F.col("_doc"), F.col("_json"), f)).alias(f) for f in fields]
+    if valid_col:
+        cols.append(F.col("_valid").alias(valid_col))
+    return staged.select(*keep, *cols)

@@ -7,15 +7,16 @@ claims x underwriting rows x dataset rows) per key.  Instead each input is
 first reduced to one row per *join* key, ordered by its own share of the final
 sort order.  Inside one output key the candidate rows are the product of the
 sides' versions, and the lexicographic minimum of a product is the product of
-the per-side minimums, so the reduction keeps the winner.  Rows whose policy
-key is a real policy are then already unique; only rows whose policy is
-missing (several missing links can share the key ``(customer, NULL)``) need a
-last, small deduplication.
-
-The claims fan-out (one row per link and claim of its policy) is an inner join
-plus an anti-join for links without claims, rather than a left join: with an
-inner join, adaptive execution may split a policy that carries a large share
-of all claims across several tasks.
+the per-side minimums, so the reduction keeps the winner; the final ordered
+deduplication then only has to merge the few rows that share a key through
+links to missing policies.
+
+Each job is a single chain of joins, so every silver table is scanned once.
+Customers without links flow through the left joins with NULL link keys.
+Claims attach with an inner, NULL-safe join against the claims plus one
+placeholder row per linked policy without claims (and one for "no link"):
+an inner join lets adaptive execution split a policy that carries a large
+share of all claims across several tasks, which a left join would not.
 """
 
 from __future__ import annotations
@@ -51,12 +52,10 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 
 def _finish(rows: DataFrame, key: list[str], order: list[Column], out_schema, sep: str, as_of) -> DataFrame:
-    """Deduplicate the rows whose policy is missing, then add lineage columns."""
-    known = rows.filter(F.col("policy_id").isNotNull())
-    missing = keep_first(rows.filter(F.col("policy_id").isNull()), key, order)
-    out = known.unionByName(missing)
+    """One row per key in ``order`` (NULL keys equal), then the lineage columns."""
     return (
-        out.withColumns({
+        keep_first(rows, key, order)
+        .withColumns({
             "record_uuid": record_uuid(),
             "record_hash_id": record_hash(key, sep),
             "ingested_at": audit_timestamp(as_of),
@@ -121,16 +120,18 @@ def gold_detail(silver: Silver, as_of=config.DEFAULT_AS_OF) -> DataFrame:
 
     people = customers.join(identity, "customer_id", "left").join(dataset, "customer_id", "left")
     linked = (
-        links.join(people, "customer_id", "inner")
+        people.join(links, "customer_id", "left")
         .join(policies, "link_policy_id", "left")
         .join(underwriting, ["customer_id", "link_policy_id"], "left")
     )
-    with_claims = linked.join(claims, "link_policy_id", "inner")
-    claimed_policies = claims.select("link_policy_id").distinct()
-    without_claims = linked.join(claimed_policies, "link_policy_id", "left_anti")
-    unlinked = people.join(links.select("customer_id").distinct(), "customer_id", "left_anti")
-
-    rows = _union([with_claims, without_claims, unlinked])
+    # Placeholder claim rows: one per linked policy without claims, and one NULL key for customers without links.
+    claimed = claims.select("link_policy_id").distinct()
+    placeholders = links.select("link_policy_id").distinct().join(claimed, "link_policy_id", "left_anti")
+    none = placeholders.limit(0).unionByName(
+        placeholders.sparkSession.range(1).select(F.lit(None).cast("string").alias("link_policy_id")))
+    claim_side = claims.unionByName(placeholders.unionByName(none), allowMissingColumns=True).withColumnRenamed(
+        "link_policy_id", "_claim_policy_id")
+    rows = linked.join(claim_side, linked["link_policy_id"].eqNullSafe(claim_side["_claim_policy_id"]), "inner")
     return _finish(rows, DETAIL_KEY, detail_order(), schemas.GOLD_DETAIL, "||", as_of)
 
 
@@ -195,14 +196,12 @@ def gold_summary_rows(silver: Silver, as_of=config.DEFAULT_AS_OF) -> DataFrame:
         F.col("risk_profile").alias("ds_risk_profile"), F.col("claims_history").alias("ds_claims_history"))
 
     people = customers.join(identity, "customer_id", "left").join(dataset, "customer_id", "left")
-    linked = (
-        links.join(people, "customer_id", "inner")
+    rows = (
+        people.join(links, "customer_id", "left")
         .join(policies, "link_policy_id", "left")
         .join(underwriting, ["customer_id", "policy_id"], "left")
+        .withColumn("policy_duration", duration_days("start_date", "end_date"))
     )
-    unlinked = people.join(links.select("customer_id").distinct(), "customer_id", "left_anti")
-    rows = _union([linked, unlinked]).withColumn(
-        "policy_duration", duration_days("start_date", "end_date"))
     schema = T.StructType(schemas.GOLD_SUMMARY.fields + [T.StructField("credit_score_missing", T.BooleanType())])
     return _finish(rows, SUMMARY_KEY, summary_order(), schema, ":", as_of)
 

@@ -22,7 +22,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from inscribe.functions.json import json_text_fields
+from inscribe.functions.json import parse_json_fields
 from inscribe.functions.parse import parse_date
 from inscribe.operators.graph import connected_components
 
@@ -47,9 +47,9 @@ def normalise_name(c: Column) -> Column:
 def _records(feeds: Mapping[str, DataFrame]) -> DataFrame:
     cust = feeds["raw_customers"].select(
         F.trim("customer_id").alias("customer_id"), "name", "dob", "door_no", "street", "city")
-    f = json_text_fields(F.col("data"), ["customer_id", "name", "dob", "door_no", "street", "city"])
-    ds = feeds["raw_insurance_dataset"].select(
-        F.trim(f["customer_id"]).alias("customer_id"), *[f[c].alias(c) for c in ("name", "dob", "door_no", "street", "city")])
+    f = parse_json_fields(feeds["raw_insurance_dataset"], ["customer_id", "name", "dob", "door_no", "street", "city"],
+                          keep=[], valid_col=None)
+    ds = f.select(F.trim("customer_id").alias("customer_id"), "name", "dob", "door_no", "street", "city")
     recs = cust.unionByName(ds).select(
         "customer_id", normalise_name(F.col("name")).alias("name_key"), parse_date("dob", trim=True).alias("dob"),
         F.lower(F.regexp_replace(F.concat_ws(" ", "door_no", "street", "city"), r"\s+", " ")).alias("address"))

@@ -471,14 +471,14 @@ AADHAAR_SHAPE = r"^[0-9]{12}$"
 
 def identity_numbers(feeds: Frames) -> DataFrame:
     """``(customer_id, aadhaar, dl)`` from the customer feed and both JSON feeds, ids trimmed."""
-    from inscribe.functions.json import json_text_fields
+    from inscribe.functions.json import parse_json_fields
     cust = feeds["raw_customers"].select(F.trim("customer_id").alias("customer_id"),
                                          F.col("aadhaar_number").alias("aadhaar"), F.col("dl_number").alias("dl"))
     out = [cust]
     for feed in ("raw_customer_identity", "raw_insurance_dataset"):
-        f = json_text_fields(F.col("data"), ["customer_id", "aadhaar_number", "dl_number"])
-        out.append(feeds[feed].select(F.trim(f["customer_id"]).alias("customer_id"),
-                                      f["aadhaar_number"].alias("aadhaar"), f["dl_number"].alias("dl")))
+        f = parse_json_fields(feeds[feed], ["customer_id", "aadhaar_number", "dl_number"], keep=[], valid_col=None)
+        out.append(f.select(F.trim("customer_id").alias("customer_id"),
+                            F.col("aadhaar_number").alias("aadhaar"), F.col("dl_number").alias("dl")))
     return _union(out)
 
 
@@ -525,12 +525,12 @@ def identity_clusters(feeds: Frames) -> DataFrame:
 
 def feed_coverage(feeds: Frames) -> DataFrame:
     """Distinct customer ids per combination of the three customer feeds."""
-    from inscribe.functions.json import json_text_fields
+    from inscribe.functions.json import parse_json_fields
     ids = [feeds["raw_customers"].select(F.trim("customer_id").alias("cid"))
            .withColumns({"c": F.lit(1), "i": F.lit(0), "d": F.lit(0)})]
     for feed, flags in (("raw_customer_identity", (0, 1, 0)), ("raw_insurance_dataset", (0, 0, 1))):
-        f = json_text_fields(F.col("data"), ["customer_id"])
-        ids.append(feeds[feed].select(F.trim(f["customer_id"]).alias("cid")).withColumns(
+        f = parse_json_fields(feeds[feed], ["customer_id"], keep=[], valid_col=None)
+        ids.append(f.select(F.trim("customer_id").alias("cid")).withColumns(
             {"c": F.lit(flags[0]), "i": F.lit(flags[1]), "d": F.lit(flags[2])}))
     per_id = _union(ids).filter(F.col("cid").isNotNull()).groupBy("cid").agg(
         F.max("c").alias("c"), F.max("i").alias("i"), F.max("d").alias("d"))

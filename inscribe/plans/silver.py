@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inscribe import config, schemas
-from inscribe.functions.json import json_text_fields
+from inscribe.functions.json import parse_json_fields
 from inscribe.functions.lineage import audit_timestamp, record_hash, record_uuid
 from inscribe.functions.parse import (
     parse_amount, parse_amount_with_units, parse_date, parse_flag, parse_int, parse_source_date,
@@ -96,11 +96,8 @@ def silver_customer(bronze: DataFrame, cutoff: _dt.date = config.CUSTOMER_CUTOFF
 # --- identity documents ----------------------------------------------------
 
 def identity_stage(bronze: DataFrame) -> Stage:
-    fields = json_text_fields(F.col("data"), schemas.IDENTITY_FIELDS)
-    rows = bronze.select(
-        F.col("id").cast("bigint").alias("id"), *[fields[f].alias(f) for f in schemas.IDENTITY_FIELDS],
-        "received_at",
-    )
+    rows = parse_json_fields(bronze, schemas.IDENTITY_FIELDS, keep=["id", "received_at"], valid_col=None).select(
+        F.col("id").cast("bigint").alias("id"), *schemas.IDENTITY_FIELDS, "received_at")
     rules = {f: _missing(f) for f in schemas.IDENTITY_FIELDS}
     return Stage(rows, rules)
 
@@ -270,8 +267,9 @@ _DATASET_TRIMMED = ["customer_id", "name", "door_no", "street", "city", "state",
 
 
 def dataset_stage(bronze: DataFrame, as_of=config.DEFAULT_AS_OF) -> Stage:
-    f = json_text_fields(F.col("data"), schemas.DATASET_FIELDS)
-    rows = bronze.select(
+    flat = parse_json_fields(bronze, schemas.DATASET_FIELDS, keep=["id"], valid_col=None)
+    f = {c: F.col(c) for c in schemas.DATASET_FIELDS}
+    rows = flat.select(
         F.col("id").cast("bigint").alias("id"),
         *[trim_text(f[c]).alias(c) for c in _DATASET_TRIMMED],
         parse_date(f["dob"], trim=True).alias("dob"),

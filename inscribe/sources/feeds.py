@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from inscribe import schemas
-from inscribe.functions.json import json_text_fields, json_valid_object
+from inscribe.functions.json import parse_json_fields
 from inscribe.functions.parse import conform_date, conform_int, conform_long, conform_timestamp_ntz
 
 
@@ -19,9 +19,20 @@ def feed_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_feed(spark: SparkSession, root: str, feed: str) -> DataFrame:
-    """A raw feed with its declared file schema."""
-    return spark.read.schema(schemas.feed_schema(feed)).parquet(feed_path(root, feed))
+def read_feed(spark: SparkSession, root: str, feed: str, spread: bool = True) -> DataFrame:
+    """A raw feed with its declared file schema.
+
+    A feed written as one large row group scans as a single task; with
+    ``spread`` such a scan is redistributed round-robin over the session's
+    default parallelism, so parsing and hashing use every core.  Feeds that
+    already split into enough partitions are left as they are.
+    """
+    df = spark.read.schema(schemas.feed_schema(feed)).parquet(feed_path(root, feed))
+    if spread:
+        target = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < target:
+            df = df.repartition(target)
+    return df
 
 
 def to_bronze(df: DataFrame, feed: str) -> DataFrame:
@@ -80,10 +91,7 @@ def flatten_json(df: DataFrame, fields: list[str], data_col: str = "data", keep:
     invalid ones keep their row with every field NULL.
     """
     keep = keep if keep is not None else [c for c in df.columns if c != data_col]
-    values = json_text_fields(F.col(data_col), fields)
     head = [c for c in keep if c != "received_at"]
     tail = ["received_at"] if "received_at" in keep else []
-    return df.select(
-        *head, *[values[f].alias(f) for f in fields],
-        json_valid_object(F.col(data_col)).alias("valid_document"), *tail,
-    )
+    flat = parse_json_fields(df, fields, data_col, keep=head + tail)
+    return flat.select(*head, *fields, "valid_document", *tail)
