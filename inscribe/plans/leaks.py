@@ -36,6 +36,14 @@ def _text_values(table: str, df: DataFrame) -> DataFrame:
         "table_name", "_rid", "p.column_name", "p.value").filter(F.col("value").rlike("[0-9]{8}"))
 
 
+def _windows(run: "F.Column", n: int) -> "F.Column":
+    """Every substring of length ``n`` of ``run`` (empty when ``run`` is shorter)."""
+    def piece(i):
+        return F.substring(run, i, F.lit(n))
+    return F.when(F.length(run) >= n, F.transform(F.sequence(F.lit(1), F.length(run) - n + 1), piece)).otherwise(
+        F.array().cast("array<string>"))
+
+
 def clear_identity_leak_check(outputs: Mapping[str, DataFrame], numbers: DataFrame) -> DataFrame:
     """``(table_name, column_name, leaking_rows)`` for every text column containing a clear number."""
     lengths = sorted(r[0] for r in numbers.select(F.length("number")).distinct().collect())
@@ -47,11 +55,7 @@ def clear_identity_leak_check(outputs: Mapping[str, DataFrame], numbers: DataFra
         values = v if values is None else values.unionByName(v)
     runs = values.select("table_name", "column_name", "_rid",
                          F.explode(F.regexp_extract_all("value", F.lit("([0-9]{8,})"), 1)).alias("run"))
-    pieces = F.flatten(F.array(*[
-        F.when(F.length("run") >= n, F.transform(F.sequence(F.lit(1), F.length("run") - n + 1),
-                                                  lambda i, n=n: F.substring(F.col("run"), i, F.lit(n))))
-        .otherwise(F.array().cast("array<string>"))
-        for n in lengths]))
+    pieces = F.flatten(F.array(*[_windows(F.col("run"), n) for n in lengths]))
     candidates = runs.select("table_name", "column_name", "_rid", F.explode(pieces).alias("number"))
     hits = candidates.join(numbers, "number", "left_semi").select("table_name", "column_name", "_rid").distinct()
     return hits.groupBy("table_name", "column_name").agg(F.count(F.lit(1)).alias("leaking_rows"))
