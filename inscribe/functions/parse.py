@@ -74,9 +74,16 @@ def parse_flag(c: "Column | str") -> Column:
     return F.when(s.isin(*FLAG_TRUE), F.lit(True)).when(s.isin(*FLAG_FALSE), F.lit(False))
 
 
-def id_to_text(c: "Column | str") -> Column:
-    """Render an identifier as text; doubles print all digits, never in E-notation."""
+def id_to_text(c: "Column | str", numeric: bool = False) -> Column:
+    """Render an identifier as text.
+
+    With ``numeric`` (a double or other number column) the value prints with
+    all its digits through ``decimal(38,0)``, never in E-notation:
+    123456789012.0 becomes ``123456789012``.
+    """
     col = as_col(c)
+    if numeric:
+        return col.cast("decimal(38,0)").cast("string")
     return col.cast("string")
 
 

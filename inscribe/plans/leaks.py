@@ -29,11 +29,19 @@ def clear_numbers(feeds: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _text_values(table: str, df: DataFrame) -> DataFrame:
+    """Distinct ``(column_name, value)`` of a table's text columns with their row counts.
+
+    Counting per distinct value needs no row identity, so the result is the
+    same however often a task is retried.
+    """
     cols = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
-    rows = df.select(F.monotonically_increasing_id().alias("_rid"), *cols)
     pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in cols]))
-    return rows.select(F.lit(table).alias("table_name"), "_rid", pairs.alias("p")).select(
-        "table_name", "_rid", "p.column_name", "p.value").filter(F.col("value").rlike("[0-9]{8}"))
+    return (
+        df.select(pairs.alias("p")).select("p.column_name", "p.value")
+        .filter(F.col("value").rlike("[0-9]{8}"))
+        .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("rows"))
+        .withColumn("table_name", F.lit(table))
+    )
 
 
 def _windows(run: "F.Column", n: int) -> "F.Column":
@@ -53,9 +61,9 @@ def clear_identity_leak_check(outputs: Mapping[str, DataFrame], numbers: DataFra
     for table, df in outputs.items():
         v = _text_values(table, df)
         values = v if values is None else values.unionByName(v)
-    runs = values.select("table_name", "column_name", "_rid",
+    runs = values.select("table_name", "column_name", "value", "rows",
                          F.explode(F.regexp_extract_all("value", F.lit("([0-9]{8,})"), 1)).alias("run"))
     pieces = F.flatten(F.array(*[_windows(F.col("run"), n) for n in lengths]))
-    candidates = runs.select("table_name", "column_name", "_rid", F.explode(pieces).alias("number"))
-    hits = candidates.join(numbers, "number", "left_semi").select("table_name", "column_name", "_rid").distinct()
-    return hits.groupBy("table_name", "column_name").agg(F.count(F.lit(1)).alias("leaking_rows"))
+    candidates = runs.select("table_name", "column_name", "value", "rows", F.explode(pieces).alias("number"))
+    hits = candidates.join(numbers, "number", "left_semi").select("table_name", "column_name", "value", "rows").distinct()
+    return hits.groupBy("table_name", "column_name").agg(F.sum("rows").cast("bigint").alias("leaking_rows"))

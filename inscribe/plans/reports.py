@@ -53,8 +53,7 @@ def validation_counts(stages: Mapping[str, "S.Stage"], silver: Frames) -> DataFr
         counts = stage.rows.agg(
             F.count(F.lit(1)).alias("rows_in"), F.count_if(stage.passed()).alias("rows_passed"))
         if job == "silver_relation":
-            out = silver[job].agg(F.count(F.lit(1)).alias("rows_out"))
-            counts = _attach(counts, out)
+            counts = counts.withColumn("rows_out", silver[job].select(F.count(F.lit(1))).scalar())
         else:
             counts = counts.withColumn("rows_out", F.col("rows_passed"))
         frames.append(counts.select(
@@ -63,12 +62,6 @@ def validation_counts(stages: Mapping[str, "S.Stage"], silver: Frames) -> DataFr
     return _union(frames)
 
 
-def _attach(one_row: DataFrame, other_one_row: DataFrame) -> DataFrame:
-    """Put the columns of two single-row aggregates side by side."""
-    return one_row.withColumn("_j", F.lit(1)).join(
-        F.broadcast(other_one_row.withColumn("_j", F.lit(1))), "_j").drop("_j")
-
-
 def rejects_by_rule(stages: Mapping[str, "S.Stage"]) -> DataFrame:
     """Input rows failing each rule of each silver job (a row may fail several)."""
     frames = []
