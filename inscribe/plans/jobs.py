@@ -367,3 +367,9 @@ def fuzzy_customer_matches_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Customer ids that look like the same person: same birth date, names within one edit."""
     from inscribe.plans.matching import fuzzy_customer_matches
     return fuzzy_customer_matches(_feeds(spark, raw_dir, ["raw_customers", "raw_insurance_dataset"]))
+
+
+def customer_portfolio_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per customer: linked policies, policies in force, premium and coverage, claims and claimed amount."""
+    silver = silver_from_raw(spark, raw_dir, AS_OF)
+    return R.customer_portfolio(G.gold_summary(silver, AS_OF), G.gold_detail(silver, AS_OF))

@@ -530,3 +530,36 @@ def feed_coverage(feeds: Frames) -> DataFrame:
     return per_id.groupBy(
         (F.col("c") == 1).alias("in_customers"), (F.col("i") == 1).alias("in_identity"),
         (F.col("d") == 1).alias("in_dataset")).agg(F.count(F.lit(1)).alias("customers"))
+
+
+# Link statuses counted as in force.
+IN_FORCE_STATUSES = ["ACTIVE", "RENEWED"]
+
+
+def customer_portfolio(summary: DataFrame, detail: DataFrame) -> DataFrame:
+    """One row per gold customer: linked policies, those in force, premium and coverage, claims and amounts.
+
+    Policy figures come from the gold summary (one row per customer and
+    policy); claim figures from the gold detail, each claim counted once per
+    customer.  Both sides are aggregated per customer before they are joined.
+    """
+    policies = summary.groupBy("customer_id").agg(
+        F.count("policy_id").alias("policies"),
+        F.count_if(F.col("policy_id").isNotNull() & F.upper(F.trim("policy_status")).isin(*IN_FORCE_STATUSES))
+        .alias("policies_in_force"),
+        F.sum("premium").alias("premium_total"),
+        F.sum("coverage_amount").alias("coverage_total"),
+    )
+    claims = (
+        detail.filter(F.col("claim_id").isNotNull())
+        .groupBy("customer_id", "claim_id")
+        .agg(F.first("claim_amount", ignorenulls=True).alias("amount"),
+             F.max(F.col("investigation_required").cast("int")).alias("flagged"))
+        .groupBy("customer_id")
+        .agg(F.count(F.lit(1)).alias("claims"), F.sum("amount").alias("claimed_amount"),
+             F.coalesce(F.sum("flagged"), F.lit(0)).cast("bigint").alias("investigations"))
+    )
+    return policies.join(claims, "customer_id", "left").select(
+        "customer_id", "policies", "policies_in_force", "premium_total", "coverage_total",
+        F.coalesce("claims", F.lit(0)).cast("bigint").alias("claims"), "claimed_amount",
+        F.coalesce("investigations", F.lit(0)).cast("bigint").alias("investigations"))

@@ -19,7 +19,7 @@ def feed_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_feed(spark: SparkSession, root: str, feed: str, spread: bool = True) -> DataFrame:
+def read_feed(spark: SparkSession, root: str, feed: str, spread: bool = False) -> DataFrame:
     """A raw feed with its declared file schema.
 
     A feed written as one large row group scans as a single task; with

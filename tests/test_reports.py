@@ -99,3 +99,14 @@ def test_identity_clusters_are_components(spark, odd):
     for cid, members in by_cluster.items():
         assert cid == min(members) and len(members) >= 2
         assert all(r["cluster_size"] == len(by_cluster[r["cluster_id"]]) for r in clusters if r["cluster_id"] == cid)
+
+
+def test_customer_portfolio_totals(spark, odd):
+    from inscribe.plans.gold import gold_detail
+    silver = silver_from_raw(spark, odd)
+    summary, detail = gold_summary(silver), gold_detail(silver)
+    got = R.customer_portfolio(summary, detail)
+    assert got.count() == summary.select("customer_id").distinct().count()
+    assert got.agg(F.sum("policies")).first()[0] == summary.filter("policy_id is not null").count()
+    claims = detail.filter("claim_id is not null").select("customer_id", "claim_id").distinct().count()
+    assert got.agg(F.sum("claims")).first()[0] == claims
