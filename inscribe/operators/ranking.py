@@ -11,8 +11,8 @@ _LOCAL_BITS = 33  # monotonically_increasing_id(): partition index << 33 | row i
 def top_k(df: DataFrame, order: list[Column], k: int, rank: str = "rank") -> DataFrame:
     """The first ``k`` rows in ``order`` with a consecutive ``rank`` from 1.
 
-    ``orderBy().limit(k)`` plans as a per-partition top-k merged on the
-    driver side of the exchange, so only ``k`` rows per partition move.
+    ``orderBy().limit(k)`` plans as a per-partition top-k whose survivors are
+    merged in one final step, so only ``k`` rows per partition move.
     """
     first = df.orderBy(*order).limit(k)
     return first.withColumn(rank, F.row_number().over(Window.orderBy(*order)))

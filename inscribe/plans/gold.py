@@ -31,7 +31,6 @@ from pyspark.sql import types as T
 from inscribe import config, schemas
 from inscribe.functions.lineage import audit_timestamp, record_hash, record_uuid
 from inscribe.functions.parse import parse_date, parse_int
-from inscribe.functions.privacy import mask_keep_prefix
 from inscribe.functions.repair import duration_days, fill_default, floor_at_zero, null_if_negative, positive_or_zero
 from inscribe.operators.relational import keep_first, latest_first
 
@@ -44,13 +43,6 @@ def _asc(cols) -> list[Column]:
     return [F.col(c).asc_nulls_last() for c in cols]
 
 
-def _union(frames: list[DataFrame]) -> DataFrame:
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    return out
-
-
 def _finish(rows: DataFrame, key: list[str], order: list[Column], out_schema, sep: str, as_of) -> DataFrame:
     """One row per key in ``order`` (NULL keys equal), then the lineage columns."""
     return (

@@ -10,7 +10,6 @@ tables) write under a fresh run folder inside the session's
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from inscribe import config, schemas
 from inscribe.plans import bronze as B

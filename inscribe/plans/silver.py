@@ -7,7 +7,7 @@ silver table keeps rows that fail no rule; ``rejects_by_rule`` and
 disagree.  Filters run before random UUIDs are added, which keeps them
 eligible for pushdown and keeps the UUIDs off rejected rows.
 
-Fingerprints follow the feed contract: three of them (customer, policy,
+Fingerprints follow the feed specification: three of them (customer, policy,
 underwriting) are taken from the raw values, before cleaning.
 """
 

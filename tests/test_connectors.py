@@ -31,10 +31,10 @@ def test_csv_round_trip_keeps_every_value(spark, scratch):
 
 def test_csv_reload_of_silver_customers(spark, scratch, odd):
     back = exports.csv_reload_silver_customers_job(spark, odd, f"{scratch}/export")
-    original = jobs.silver_customer_job(spark, odd)
-    cols = [c for c in original.columns if c != "customer_uuid"]
-    assert back.count() == original.count()
-    assert back.select(*cols).exceptAll(original.select(*cols)).count() == 0
+    exported = jobs.silver_customer_job(spark, odd)
+    cols = [c for c in exported.columns if c != "customer_uuid"]
+    assert back.count() == exported.count()
+    assert back.select(*cols).exceptAll(exported.select(*cols)).count() == 0
 
 
 def test_jdbc_parallel_read_is_exact(spark, sf001):
@@ -51,12 +51,12 @@ def test_jdbc_parallel_read_is_exact(spark, sf001):
 def test_ensure_table_leaves_existing_table(spark):
     url = jdbc.embedded_url("inscribe_test_ensure")
     df = spark.createDataFrame([(1, "a")], "id int, v string")
-    jdbc.ensure_table(df, url, "T1")
-    jdbc.write_jdbc(df, url, "T1", mode="append")
-    jdbc.ensure_table(df.limit(0), url, "T1")
-    assert jdbc.read_jdbc(spark, url, "T1").count() == 1
-    jdbc.truncate_reload(df.union(df), url, "T1")
-    assert jdbc.read_jdbc(spark, url, "T1").count() == 2
+    jdbc.ensure_table(df, url, "ACCOUNTS")
+    jdbc.write_jdbc(df, url, "ACCOUNTS", mode="append")
+    jdbc.ensure_table(df.limit(0), url, "ACCOUNTS")
+    assert jdbc.read_jdbc(spark, url, "ACCOUNTS").count() == 1
+    jdbc.truncate_reload(df.union(df), url, "ACCOUNTS")
+    assert jdbc.read_jdbc(spark, url, "ACCOUNTS").count() == 2
     assert jdbc.table_definition(schemas.GOLD_DETAIL)[25] == (26, "investigation_required", "BOOLEAN")
 
 
