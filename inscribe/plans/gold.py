@@ -11,8 +11,9 @@ the per-side minimums, so the reduction keeps the winner; the final ordered
 deduplication then only has to merge the few rows that share a key through
 links to missing policies.
 
-Each job is a single chain of joins, so every silver table is scanned once.
-Customers without links flow through the left joins with NULL link keys.
+Each job is a single chain of joins.  Customers without links get one
+placeholder link row with NULL keys, so people meet their links in an inner
+join that adaptive execution may split for a customer with very many links.
 Claims attach with an inner, NULL-safe join against the claims plus one
 placeholder row per linked policy without claims (and one for "no link"):
 an inner join lets adaptive execution split a policy that carries a large
@@ -43,6 +44,19 @@ def _asc(cols) -> list[Column]:
     return [F.col(c).asc_nulls_last() for c in cols]
 
 
+def _attach_links(people: DataFrame, links: DataFrame, customer_ids: DataFrame) -> DataFrame:
+    """People with each of their links, and one row with NULL link columns for people without links.
+
+    An inner join against the links plus one placeholder row per customer
+    without a link gives the left join's rows, while letting adaptive
+    execution split a customer with a very large number of links.
+    """
+    linked_ids = links.select("customer_id").distinct()
+    placeholders = customer_ids.distinct().join(linked_ids, "customer_id", "left_anti")
+    link_side = links.unionByName(placeholders, allowMissingColumns=True)
+    return people.join(link_side, "customer_id", "inner")
+
+
 def _finish(rows: DataFrame, key: list[str], order: list[Column], out_schema, sep: str, as_of) -> DataFrame:
     """One row per key in ``order`` (NULL keys equal), then the lineage columns."""
     return (
@@ -112,7 +126,7 @@ def gold_detail(silver: Silver, as_of=config.DEFAULT_AS_OF) -> DataFrame:
 
     people = customers.join(identity, "customer_id", "left").join(dataset, "customer_id", "left")
     linked = (
-        people.join(links, "customer_id", "left")
+        _attach_links(people, links, silver["silver_customer"].select("customer_id"))
         .join(policies, "link_policy_id", "left")
         .join(underwriting, ["customer_id", "link_policy_id"], "left")
     )
@@ -189,7 +203,7 @@ def gold_summary_rows(silver: Silver, as_of=config.DEFAULT_AS_OF) -> DataFrame:
 
     people = customers.join(identity, "customer_id", "left").join(dataset, "customer_id", "left")
     rows = (
-        people.join(links, "customer_id", "left")
+        _attach_links(people, links, silver["silver_customer"].select("customer_id"))
         .join(policies, "link_policy_id", "left")
         .join(underwriting, ["customer_id", "policy_id"], "left")
         .withColumn("policy_duration", duration_days("start_date", "end_date"))

@@ -97,3 +97,21 @@ def test_refresh_restart_matches_single_run(spark, scratch, odd):
         a = spark.read.parquet(f"{scratch}/one/{layer}/{table}").drop("record_uuid")
         b = spark.read.parquet(f"{scratch}/two/{layer}/{table}").drop("record_uuid")
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_refresh_publishes_gold_over_jdbc(spark, scratch, sf001):
+    url = jdbc.embedded_url("inscribe_test_gold")
+    report = {r["table_name"]: r["row_count"] for r in
+              refresh_all_layers(spark, sf001, f"{scratch}/layers", gold_jdbc={"url": url}).collect()}
+    assert jdbc.read_jdbc(spark, url, "GOLD_DETAIL").count() == report["gold_detail"]
+    assert jdbc.read_jdbc(spark, url, "GOLD_SUMMARY").count() == report["gold_summary"]
+
+
+def test_write_silver_reports_counts(spark, scratch, odd):
+    from inscribe.plans.bronze import land_all
+    from inscribe.plans.layers import write_silver
+    land_all(spark, odd, f"{scratch}/bronze")
+    counts = write_silver(spark, f"{scratch}/bronze", f"{scratch}/silver", "silver_underwriting")
+    raw = spark.read.parquet(f"{odd}/raw_underwriting.parquet").count()
+    assert counts["rows_in"] == raw
+    assert counts["rows_out"] == spark.read.parquet(f"{scratch}/silver/silver_underwriting").count()
