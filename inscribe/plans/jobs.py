@@ -318,13 +318,16 @@ def stream_land_claims_job(spark: SparkSession, raw_dir: str) -> DataFrame:
 def stream_silver_claims_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     from inscribe.streaming.claims import stream_silver_claims
     run = run_folder(spark, "stream_silver_claims")
-    return stream_silver_claims(spark, raw_dir, f"{run}/silver_claim", f"{run}/checkpoint")
+    table = stream_silver_claims(spark, raw_dir, f"{run}/silver_claim", f"{run}/checkpoint")
+    return table.select("claim_id_generated", "policy_id", "claim_amount", "date", "status", "investigation_required",
+                        "src_transaction_date", "received_at")
 
 
 def stream_silver_relation_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     from inscribe.streaming.relation import stream_silver_relation
     run = run_folder(spark, "stream_silver_relation")
-    return stream_silver_relation(spark, raw_dir, f"{run}/silver_relation", f"{run}/checkpoint")
+    table = stream_silver_relation(spark, raw_dir, f"{run}/silver_relation", f"{run}/checkpoint")
+    return table.select("customer_id", "policy_id", "start_date", "end_date", "status", "src_transaction_date")
 
 
 def stream_claim_alerts_job(spark: SparkSession, raw_dir: str) -> DataFrame:

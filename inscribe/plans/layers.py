@@ -77,25 +77,22 @@ def read_silver(spark: SparkSession, silver_dir: str) -> dict[str, DataFrame]:
 
 
 def write_silver(spark: SparkSession, bronze_dir: str, silver_dir: str, job: str, as_of=config.DEFAULT_AS_OF) -> dict:
-    """Run one silver job from its landed bronze table and replace the silver table.
+    """Run one silver job from its landed bronze table, replace the silver table and report its counts.
 
-    Rows read and rows written are measured with ``DataFrame.observe`` during
-    the write itself, so the report costs no extra pass; for every job but the
-    link job (which also deduplicates) rows written equal rows passing validation.
+    Rows read and rows written are counted from the two Parquet tables after
+    the write (footer metadata, no second pass over the data); for every job
+    but the link job, which also deduplicates, rows written equal rows passing
+    validation.
     """
     import logging
 
-    from pyspark.sql import Observation
-    from pyspark.sql import functions as F
-
     feed, _ = S.STAGES[job]
-    read_obs, out_obs = Observation(f"{job}_read"), Observation(f"{job}_written")
-    bronze = read_bronze(spark, bronze_dir, feed).observe(read_obs, F.count(F.lit(1)).alias("rows"))
+    bronze = read_bronze(spark, bronze_dir, feed)
     build = S.BUILDERS[job]
     out = build(bronze, as_of=as_of) if job in ("silver_relation", "silver_claim", "silver_insurance_dataset") \
         else build(bronze)
-    out.observe(out_obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(
-        f"{silver_dir.rstrip('/')}/{job}")
-    counts = {"job_name": job, "rows_in": read_obs.get["rows"], "rows_out": out_obs.get["rows"]}
+    path = f"{silver_dir.rstrip('/')}/{job}"
+    out.write.mode("overwrite").parquet(path)
+    counts = {"job_name": job, "rows_in": bronze.count(), "rows_out": spark.read.parquet(path).count()}
     logging.getLogger(__name__).info("%(job_name)s: %(rows_in)d rows read, %(rows_out)d written", counts)
     return counts
