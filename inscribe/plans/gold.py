@@ -133,8 +133,7 @@ def gold_detail(silver: Silver, as_of=config.DEFAULT_AS_OF) -> DataFrame:
     # Placeholder claim rows: one per linked policy without claims, and one NULL key for customers without links.
     claimed = claims.select("link_policy_id").distinct()
     placeholders = links.select("link_policy_id").distinct().join(claimed, "link_policy_id", "left_anti")
-    none = placeholders.limit(0).unionByName(
-        placeholders.sparkSession.range(1).select(F.lit(None).cast("string").alias("link_policy_id")))
+    none = placeholders.sparkSession.range(1).select(F.lit(None).cast("string").alias("link_policy_id"))
     claim_side = claims.unionByName(placeholders.unionByName(none), allowMissingColumns=True).withColumnRenamed(
         "link_policy_id", "_claim_policy_id")
     rows = linked.join(claim_side, linked["link_policy_id"].eqNullSafe(claim_side["_claim_policy_id"]), "inner")
