@@ -375,3 +375,8 @@ def customer_portfolio_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per customer: linked policies, policies in force, premium and coverage, claims and claimed amount."""
     silver = silver_from_raw(spark, raw_dir, AS_OF)
     return R.customer_portfolio(G.gold_summary(silver, AS_OF), G.gold_detail(silver, AS_OF))
+
+
+def claim_settlement_lag_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Days from claim date to settlement per policy type and claim month."""
+    return R.claim_settlement_lag(silver_from_raw(spark, raw_dir, AS_OF))

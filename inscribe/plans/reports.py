@@ -563,3 +563,36 @@ def customer_portfolio(summary: DataFrame, detail: DataFrame) -> DataFrame:
         "customer_id", "policies", "policies_in_force", "premium_total", "coverage_total",
         F.coalesce("claims", F.lit(0)).cast("bigint").alias("claims"), "claimed_amount",
         F.coalesce("investigations", F.lit(0)).cast("bigint").alias("investigations"))
+
+
+# Claim statuses that close a claim.
+FINAL_CLAIM_STATUSES = ["settled", "closed"]
+
+
+def claim_settlement_lag(silver: Frames, accuracy: int = 10_000) -> DataFrame:
+    """Days from claim date to the first settled or closed version, per policy type and claim month.
+
+    Only real claim ids are followed across their re-sent versions: per claim
+    id, the claim date is its earliest non-NULL date and the settlement the
+    earliest source date of a version whose trimmed, lower-cased status is
+    settled or closed; the policy is that version's.  Claims are reduced per
+    id before the join with policies, so a claim costs one row in the shuffle.
+    """
+    claims = silver["silver_claim"].filter(~F.col("claim_id_generated"))
+    status = F.lower(F.trim("status"))
+    per_claim = claims.groupBy("claim_id").agg(
+        F.min("date").alias("claim_date"),
+        F.min(F.when(status.isin(*FINAL_CLAIM_STATUSES), F.col("src_transaction_date"))).alias("settled_on"),
+        F.min_by("policy_id", F.when(status.isin(*FINAL_CLAIM_STATUSES), F.col("src_transaction_date"))).alias(
+            "policy_id"),
+    ).filter(F.col("claim_date").isNotNull() & F.col("settled_on").isNotNull())
+    types = latest_policies(silver).select("policy_id", "policy_type")
+    lagged = per_claim.join(types, "policy_id", "left").withColumn(
+        "lag_days", F.datediff("settled_on", "claim_date"))
+    return lagged.groupBy("policy_type", F.trunc("claim_date", "month").alias("claim_month")).agg(
+        F.count(F.lit(1)).alias("settled_claims"),
+        F.avg("lag_days").alias("avg_lag_days"),
+        F.percentile_approx("lag_days", 0.5, accuracy).alias("median_lag_days"),
+        F.max("lag_days").alias("max_lag_days"),
+        F.count_if(F.col("lag_days") < 0).alias("settled_before_claim_date"),
+    )

@@ -110,3 +110,19 @@ def test_customer_portfolio_totals(spark, odd):
     assert got.agg(F.sum("policies")).first()[0] == summary.filter("policy_id is not null").count()
     claims = detail.filter("claim_id is not null").select("customer_id", "claim_id").distinct().count()
     assert got.agg(F.sum("claims")).first()[0] == claims
+
+
+def test_claim_settlement_lag_counts(spark, odd):
+    silver = silver_from_raw(spark, odd)
+    got = R.claim_settlement_lag(silver)
+    claims = silver["silver_claim"].filter("not claim_id_generated").collect()
+    by_id = {}
+    for r in claims:
+        by_id.setdefault(r["claim_id"], []).append(r)
+    settled = 0
+    for versions in by_id.values():
+        dates = [v["date"] for v in versions if v["date"] is not None]
+        done = [v["src_transaction_date"] for v in versions if v["status"] is not None
+                and v["status"].strip(" ").lower() in ("settled", "closed") and v["src_transaction_date"] is not None]
+        settled += bool(dates and done)
+    assert got.agg(F.sum("settled_claims")).first()[0] == settled
