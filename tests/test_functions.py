@@ -86,6 +86,7 @@ def test_repairs(spark):
 
 
 def test_masks(spark):
+    # made-up identity numbers
     h = "2a33349e7e606a8ad2e30e3c84521f9377450cf09083e162e0a9b1480ce0f972"
     assert evaluate(spark, ["123456789012", None], X.mask_hash) == [h, None]
     got = evaluate(spark, ["123456789012", "7", None], X.mask_hash_keep_suffix)
@@ -113,6 +114,7 @@ def test_salted_token(spark):
 
 
 def test_json_fields(spark):
+    # made-up identity documents; the third is deliberately truncated
     docs = ['{"customer_id": " CU1", "aadhaar_number": 123456789012, "dl_number": null}',
             '{"customer_id": "CU2", "aadhaar_number": "0123", "age": 41.70}', '{"customer_id": "CU3"', "null", "[1]"]
     df = spark.createDataFrame([(d,) for d in docs], "data string")
