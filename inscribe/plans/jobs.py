@@ -380,3 +380,8 @@ def customer_portfolio_job(spark: SparkSession, raw_dir: str) -> DataFrame:
 def claim_settlement_lag_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Days from claim date to settlement per policy type and claim month."""
     return R.claim_settlement_lag(silver_from_raw(spark, raw_dir, AS_OF))
+
+
+def underwriting_score_drift_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Monthly risk-score distribution and approval share of underwriting decisions."""
+    return R.underwriting_score_drift(silver_from_raw(spark, raw_dir, AS_OF))

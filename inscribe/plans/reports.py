@@ -596,3 +596,21 @@ def claim_settlement_lag(silver: Frames, accuracy: int = 10_000) -> DataFrame:
         F.max("lag_days").alias("max_lag_days"),
         F.count_if(F.col("lag_days") < 0).alias("settled_before_claim_date"),
     )
+
+
+def underwriting_score_drift(silver: Frames, accuracy: int = 10_000) -> DataFrame:
+    """Per month of the underwriting source date: decisions, risk-score mean and quartiles, approval share.
+
+    An outcome counts as approved when its trimmed, lower-cased approval
+    status starts with "approved" (so "Approved With Loading" counts).
+    """
+    uw = silver["silver_underwriting"].withColumn("month", F.trunc("src_transaction_date", "month"))
+    approved = F.lower(F.trim("approval_status")).startswith("approved")
+    return uw.groupBy("month").agg(
+        F.count(F.lit(1)).alias("decisions"),
+        F.avg("risk_score").alias("avg_risk_score"),
+        F.percentile_approx("risk_score", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), accuracy).alias("_q"),
+        F.count_if(approved).alias("approved"),
+    ).select("month", "decisions", "avg_risk_score", F.col("_q")[0].alias("p25_risk_score"),
+             F.col("_q")[1].alias("p50_risk_score"), F.col("_q")[2].alias("p75_risk_score"),
+             (F.col("approved") / F.col("decisions")).alias("approval_share"))

@@ -126,3 +126,13 @@ def test_claim_settlement_lag_counts(spark, odd):
                 and v["status"].strip(" ").lower() in ("settled", "closed") and v["src_transaction_date"] is not None]
         settled += bool(dates and done)
     assert got.agg(F.sum("settled_claims")).first()[0] == settled
+
+
+def test_underwriting_score_drift_totals(spark, odd):
+    silver = silver_from_raw(spark, odd)
+    got = R.underwriting_score_drift(silver)
+    uw = silver["silver_underwriting"]
+    assert got.agg(F.sum("decisions")).first()[0] == uw.count()
+    rows = got.collect()
+    assert all(0 <= r["approval_share"] <= 1 and r["p25_risk_score"] <= r["p50_risk_score"] <= r["p75_risk_score"]
+               for r in rows)
