@@ -12,8 +12,9 @@ deduplication then only has to merge the few rows that share a key through
 links to missing policies.
 
 Each job is a single chain of joins.  Customers without links get one
-placeholder link row with NULL keys, so people meet their links in an inner
-join that adaptive execution may split for a customer with very many links.
+placeholder link row whose link columns are NULL, so people meet their links
+in an inner join that adaptive execution may split for a customer with very
+many links.
 Claims attach with an inner, NULL-safe join against the claims plus one
 placeholder row per linked policy without claims (and one for "no link"):
 an inner join lets adaptive execution split a policy that carries a large
