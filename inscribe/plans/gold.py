@@ -239,15 +239,23 @@ def claims_per_customer(silver: Silver) -> DataFrame:
 
 def gold_summary_alerts(silver: Silver, as_of=config.DEFAULT_AS_OF,
                         null_threshold: float = config.CREDIT_SCORE_NULL_RATE_THRESHOLD,
-                        claim_limit: int = config.HIGH_CLAIM_LIMIT) -> DataFrame:
+                        claim_limit: int = config.HIGH_CLAIM_LIMIT, summary: DataFrame | None = None) -> DataFrame:
     """The two gold-summary data-quality alerts as rows.
 
     ``credit_score_null_rate``: share of gold summary rows whose credit score
     was missing before the default; fires strictly above the threshold.
     ``high_claim_customers``: customers with more than ``claim_limit`` claims,
     counting every claim; fires when there is at least one.
+
+    Given an already written ``summary``, its rows are joined with the
+    reduced customers' score flags instead of rebuilding the summary.
     """
-    summary = gold_summary_rows(silver, as_of)
+    if summary is None:
+        summary = gold_summary_rows(silver, as_of)
+    else:
+        flags = summary_inputs(silver)["customers"].select(
+            "customer_id", parse_int("credit_score").isNull().alias("credit_score_missing"))
+        summary = summary.select("customer_id").join(flags, "customer_id", "left")
     score = summary.agg(
         F.count(F.lit(1)).alias("rows_checked"),
         F.count_if(F.col("credit_score_missing")).alias("nulls"),

@@ -103,3 +103,13 @@ def test_gold_matches_brute_force(spark, scratch, scale):
     assert detail.groupBy(*gold.DETAIL_KEY).count().filter("count > 1").count() == 0
     summary = gold.gold_summary(silver).drop("record_uuid", "ingested_at")
     assert_same_rows(summary, brute_force_summary(silver))
+
+
+def test_alerts_from_written_summary_match(spark, scratch, odd):
+    import os
+    silver = materialise(spark, silver_from_raw(spark, os.path.join(os.environ["TEST_DATA_DIR"], "odd")), scratch)
+    gold.gold_summary(silver).write.mode("overwrite").parquet(f"{scratch}/gold_summary")
+    written = spark.read.schema(schemas.GOLD_SUMMARY).parquet(f"{scratch}/gold_summary")
+    direct = sorted(map(tuple, gold.gold_summary_alerts(silver).collect()))
+    from_written = sorted(map(tuple, gold.gold_summary_alerts(silver, summary=written).collect()))
+    assert direct == from_written
