@@ -541,7 +541,8 @@ def customer_portfolio(summary: DataFrame, detail: DataFrame) -> DataFrame:
 
     Policy figures come from the gold summary (one row per customer and
     policy); claim figures from the gold detail, each claim counted once per
-    customer.  Both sides are aggregated per customer before they are joined.
+    customer (a claim re-sent under two policies counts its smaller amount).
+    Both sides are aggregated per customer before they are joined.
     """
     policies = summary.groupBy("customer_id").agg(
         F.count("policy_id").alias("policies"),
@@ -553,7 +554,7 @@ def customer_portfolio(summary: DataFrame, detail: DataFrame) -> DataFrame:
     claims = (
         detail.filter(F.col("claim_id").isNotNull())
         .groupBy("customer_id", "claim_id")
-        .agg(F.first("claim_amount", ignorenulls=True).alias("amount"),
+        .agg(F.min("claim_amount").alias("amount"),
              F.max(F.col("investigation_required").cast("int")).alias("flagged"))
         .groupBy("customer_id")
         .agg(F.count(F.lit(1)).alias("claims"), F.sum("amount").alias("claimed_amount"),
