@@ -67,10 +67,13 @@ def column_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def words(column: pa.Array) -> Words:
-    """Every word of every row, with a 64-bit hash of its lower-cased bytes."""
+def words(column: pa.Array, of: np.ndarray = ~_SPACE) -> Words:
+    """Every word of every row, with a 64-bit hash of its lower-cased bytes.
+
+    ``of`` says for each byte value whether it belongs to a word.
+    """
     data, offsets = column_bytes(column)
-    inside = ~_SPACE[data]
+    inside = of[data]
     begins, ends = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
     ends[:-1] &= ~inside[1:]
@@ -79,11 +82,14 @@ def words(column: pa.Array) -> Words:
     begins[edges] = inside[edges]
     ends[edges - 1] = inside[edges - 1]
     start, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
-    return Words(data, offsets, np.searchsorted(start, offsets), start, end, _hash(data, start, end))
+    return Words(data, offsets, np.searchsorted(start, offsets), start, end, hashed(data, start, end))
+
 
+def hashed(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hashes of the lower-cased stretches ``start:end``, in order and without overlap.
 
-def _hash(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """Polynomial hashes from running sums, in blocks of whole words that bound the memory."""
+    They are polynomials, taken from running sums in blocks that bound the memory.
+    """
     out, at = np.empty(len(start), np.uint64), 0
     codes = byte_codes()[_LOWER]
     while at < len(start):
