@@ -224,3 +224,14 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", n:
 def similarity_report(spark: SparkSession, tables: str) -> DataFrame:
     """Groups of ``documents`` whose word triples agree by at least 90 percent."""
     return similar_groups(spark.read.parquet(f"{tables}/documents.parquet"), n=3, percent=90)
+
+
+def keep_one_of_each(docs: DataFrame, text: str = "text", n: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``docs`` without those whose group of similar texts has an earlier row.
+
+    ``docs`` must be stored rows.  Texts without words all stay.
+    """
+    rows = docs.withColumn("_row", F.monotonically_increasing_id())
+    groups = similar_groups(rows, "_row", text, n, percent)
+    later = written(groups.filter("component_id < _row").select("_row"), "similar_later")
+    return rows.join(later, "_row", "left_anti").drop("_row")

@@ -159,12 +159,10 @@ def score_texts(docs: DataFrame, model: Model, key: str = "doc_id", text: str =
     shared = docs.sparkSession.sparkContext.broadcast(model)  # a fixed size, see SLOTS
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, moves, fit = shared.value
         for batch in batches:
             for rows in slices(batch, 1, 2 << 20):
                 w = words(rows.column(1), _LETTERS)
-                p = marginals(weights[features(w)].sum(axis=0), w.first[:-1][np.diff(w.first) > 0], moves)[0]
-                scores = 1 / (1 + np.exp(-_text_features(p, w) @ fit))
+                p, scores = _scored(w, shared.value)
                 yield pa.RecordBatch.from_arrays(
                     [rows.column(0), pa.array(scores), pa.array(_spans(w, p), pa.list_(pa.struct(
                         [("start", pa.int64()), ("end", pa.int64()), ("probability", pa.float64())])))],
@@ -175,6 +173,12 @@ def score_texts(docs: DataFrame, model: Model, key: str = "doc_id", text: str =
         score, f"key bigint, score double, spans {spans}").withColumnRenamed("key", key)
 
 
+def _scored(w: Words, model: Model) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's probability of being toxic, and each text's score."""
+    p = marginals(model.weights[features(w)].sum(axis=0), w.first[:-1][np.diff(w.first) > 0], model.moves)[0]
+    return p, 1 / (1 + np.exp(-_text_features(p, w) @ model.fit))
+
+
 def _spans(w: Words, p: np.ndarray) -> list[list[dict]]:
     """Runs of neighbouring words that are more likely toxic than not."""
     out: list[list[dict]] = [[] for _ in range(len(w.first) - 1)]
@@ -213,3 +217,16 @@ def toxicity_report(spark: SparkSession, tables: str) -> DataFrame:
     model = toxicity_model(docs, spark.read.parquet(f"{tables}/labels.parquet"))
     return score_texts(docs, model).select(
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "spans")
+
+
+def drop_toxic(docs: DataFrame, model: Model, text: str = "text", least: float = 0.5) -> DataFrame:
+    """The rows of ``docs``, all columns unchanged, whose text scores below ``least``."""
+    shared, place = docs.sparkSession.sparkContext.broadcast(model), docs.columns.index(text)
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in slices(batch, place, 2 << 20):
+                w = words(rows.column(place), _LETTERS)
+                yield rows.filter(pa.array(_scored(w, shared.value)[1] < least))
+
+    return docs.mapInArrow(clean, docs.schema)
