@@ -1,12 +1,14 @@
-"""Connected components of a bipartite node-key graph by iterated minimum labels.
-
-Nodes (e.g. customer ids) are linked through shared keys (e.g. identity
-numbers).  Each round a key takes the smallest label among its nodes and each
-node the smallest label among its keys, so labels flow two hops per round and
-the loop ends when no label changes (rounds = half the component diameter).
-Aggregations combine map-side, so a key shared by a huge number of nodes is
-reduced before the shuffle; each round's labels are checkpointed to the
-cluster checkpoint folder so the lineage stays one round deep.
+"""Connected components by alternating large-star and small-star steps.
+
+Each round rewires every link towards the smallest node seen next to it: the
+large-star step hangs the greater neighbours of a node on its smallest
+neighbour, the small-star step hangs the node and its smaller neighbours on the
+smallest of them.  Distances shrink geometrically, so the number of rounds
+grows with the logarithm of the longest chain and there is no limit on it.
+Minimums combine map-side and the joins are inner joins that adaptive execution
+can split, so a node with very many links is no single task's work.  Each
+round's links are checkpointed to the cluster checkpoint folder, which keeps
+the lineage one round deep and lets a lost executor be replaced.
 """
 
 from __future__ import annotations
@@ -15,27 +17,51 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_components(edges: DataFrame, node: str = "node", key: str = "key", max_rounds: int = 200) -> DataFrame:
-    """``(node, component)`` where ``component`` is the smallest node of its component.
+def connected_components(edges: DataFrame, node: str = "node", key: str = "key") -> DataFrame:
+    """``(node, component)`` for nodes that are linked through shared keys.
 
-    ``edges`` holds ``(node, key)`` pairs; nodes without edges are absent.
+    ``edges`` holds ``(node, key)`` pairs; nodes without a key are absent.
+    ``component`` is the smallest node of the component.
     """
     e = edges.select(F.col(node).alias("n"), F.col(key).alias("k")).filter(
         F.col("n").isNotNull() & F.col("k").isNotNull()).distinct().checkpoint(eager=True)
-    labels = e.select("n").distinct().withColumn("label", F.col("n")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        key_labels = e.join(labels, "n").groupBy("k").agg(F.min("label").alias("klabel"))
-        proposed = e.join(key_labels, "k").groupBy("n").agg(F.min("klabel").alias("proposed"))
-        updated = (
-            labels.join(proposed, "n", "left")
-            .select("n", F.least("label", F.coalesce("proposed", "label")).alias("label"),
-                    (F.coalesce(F.col("proposed"), F.col("label")) < F.col("label")).alias("changed"))
-            .checkpoint(eager=True)
-        )
-        changed = updated.filter("changed").limit(1).count()
-        labels = updated.select("n", "label")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    return labels.select(F.col("n").alias(node), F.col("label").alias("component"))
+    links = e.join(e.groupBy("k").agg(F.min("n").alias("first")), "k").select("n", "first")
+    components = linked_components(links, "n", "first")
+    return (
+        e.select("n").distinct().join(components.withColumnRenamed("node", "n"), "n", "left")
+        .select(F.col("n").alias(node), F.coalesce("component", "n").alias("component"))
+    )
+
+
+def linked_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """``(node, component)`` of every node of ``links``, pairs of nodes in any order.
+
+    ``component`` is the smallest node that can be reached.  Pairs of a node
+    with itself and pairs with a NULL are ignored.
+    """
+    stars = links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).filter(
+        F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col("u") > F.col("v"))).distinct().checkpoint(eager=True)
+    before = None
+    while (state := _state(stars)) != before:
+        before = state
+        stars = _small_star(_large_star(stars)).checkpoint(eager=True)
+    roots = stars.select("v").distinct()
+    return stars.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(
+        roots.select(F.col("v").alias("node"), F.col("v").alias("component")))
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    nearest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+    return both.filter("v > u").join(nearest, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    nearest = links.groupBy("u").agg(F.min("v").alias("m"))
+    moved = links.join(nearest, "u").filter("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return moved.unionByName(nearest.select("u", F.col("m").alias("v"))).distinct()
+
+
+def _state(links: DataFrame) -> tuple:
+    """Changes whenever a link does."""
+    return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
