@@ -128,12 +128,13 @@ def _run(parts: list[tuple[np.ndarray, ...]], cuts: np.ndarray) -> pa.RecordBatc
     common[0] = 0
     ranges = np.searchsorted(cuts, heads, "right")
     begins = np.flatnonzero(np.diff(ranges, prepend=-1))
-    out: list[tuple] = [(-1, 0, b"", b"", b"", b"", spans.tobytes())]
+    out, done = [], spans.tobytes()
     for a, b in zip(begins, np.append(begins[1:], len(ranges)), strict=True):
         common[a] = 0
         rest = ahead[a:b][np.arange(SPAN) >= common[a:b, None]]
         out.append((int(ranges[a]), int(b - a), common[a:b].astype(np.uint8).tobytes(), rest.tobytes(),
-                    facts[a:b].tobytes(), behind[a:b].tobytes(), b""))
+                    facts[a:b].tobytes(), behind[a:b].tobytes(), done))
+        done = b""  # what is settled goes along with the first range
     types = [pa.int32(), pa.int32()] + [pa.binary()] * 5
     names = [f.split()[0] for f in _RUNS.split(", ")]
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out, strict=True), types, strict=True)], names=names)
@@ -219,7 +220,7 @@ def repeated_around(common: np.ndarray, facts: np.ndarray, behind: np.ndarray) -
 
 
 def _merged(table: pa.Table) -> pa.Table:
-    """The spans that the suffixes of one range prove."""
+    """The spans that the suffixes of one range prove, and those that came along."""
     runs = [_decoded(*r) for r in zip(*(table.column(c).to_pylist() for c in ("size", "common", "rest")), strict=True)]
     facts = np.concatenate([np.frombuffer(f, _FACTS) for f in table.column("facts").to_pylist()])
     behind = np.concatenate([np.frombuffer(b, np.uint8).reshape(-1, BEFORE) for b in table.column("behind").to_pylist()])
@@ -229,8 +230,10 @@ def _merged(table: pa.Table) -> pa.Table:
     facts, behind = facts[order], behind[order]
     least, most = repeated_around(common, facts, behind)
     hit = most >= 0
-    return pa.table({"row": facts["row"][hit], "start": (facts["place"] - most)[hit],
-                     "end": (facts["place"] - least + SPAN)[hit]})
+    spans = np.frombuffer(b"".join(table.column("spans").to_pylist()), _SPANS)
+    return pa.table({"row": np.append(spans["row"], facts["row"][hit]),
+                     "start": np.append(spans["start"], (facts["place"] - most)[hit]),
+                     "end": np.append(spans["end"], (facts["place"] - least + SPAN)[hit])})
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
@@ -264,16 +267,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         if held:
             yield _run(parts, cuts)
 
-    sent = written(docs.select("row", "text").mapInArrow(runs, _RUNS), "repeats_runs")
-    merged = sent.filter("range >= 0").groupBy("range").applyInArrow(_merged, "row bigint, start bigint, end bigint")
-
-    def settled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            spans = np.concatenate([np.frombuffer(b, _SPANS) for b in batch.column(0).to_pylist()] or [np.zeros(0, _SPANS)])
-            yield pa.RecordBatch.from_arrays([pa.array(spans[c].copy()) for c in _SPANS.names], names=list(_SPANS.names))
-
-    return merged.unionByName(sent.filter("range < 0").select("spans").mapInArrow(
-        settled, "row bigint, start bigint, end bigint"))
+    return docs.select("row", "text").mapInArrow(runs, _RUNS).groupBy("range").applyInArrow(
+        _merged, "row bigint, start bigint, end bigint")
 
 
 def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
