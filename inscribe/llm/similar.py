@@ -17,7 +17,8 @@ between components is missed.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+import zlib
+from collections.abc import Callable, Iterator
 from math import ceil
 
 import numpy as np
@@ -30,8 +31,8 @@ from inscribe.llm.store import hash_filter, passes, written
 from inscribe.llm.texts import Words, mix, slices, words
 from inscribe.operators.graph import linked_components
 
-CELLS = 1 << 20  # counters of n-gram frequency
-_PART = 1 << 14  # counters in one row
+CELLS = 1 << 22  # counters of n-gram frequency
+_PART = 1 << 16  # counters in one row
 _FILTER_BITS = 1 << 24
 _FACTOR = np.uint64(0x9FB21C651E98DF25)
 
@@ -55,43 +56,44 @@ def shingle_sets(w: Words, n: int) -> Iterator[np.ndarray]:
 
 
 def _gram_counts(docs: DataFrame, n: int) -> Broadcast:
-    """Over all texts, how often the n-grams of each of ``CELLS`` hash classes occur: 8 MB at any corpus size."""
+    """Over all texts, how often the n-grams of each of ``CELLS`` hash classes occur: 16 MB at any corpus size."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(CELLS, np.int64)
+        total = np.zeros(CELLS, np.uint32)
         for batch in batches:
             for rows in slices(batch, 0):
-                for grams in _joined(shingle_sets(words(rows.column(0)), n)):
-                    total += np.bincount((grams % np.uint64(CELLS)).astype(np.int64), minlength=CELLS)
-        parts = [p.tobytes() for p in total.reshape(-1, _PART)]
+                for grams in shingle_sets(words(rows.column(0)), n):
+                    np.add.at(total, (grams % np.uint64(CELLS)).astype(np.int64), np.uint32(1))
+        parts = [zlib.compress(p, 1) for p in total.reshape(-1, _PART)]  # a small task fills few counters
         task = np.full(len(parts), TaskContext.get().partitionId() % 256, np.int64)
         yield pa.RecordBatch.from_arrays([pa.array(range(len(parts)), pa.int32()), pa.array(task), pa.array(parts, pa.binary())],
                                          names=["part", "task", "counts"])
 
     def add(table: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(c, np.int64) for c in table.column("counts").to_pylist())
-        return table.slice(0, 1).select(["part", "task"]).append_column("counts", pa.array([total.tobytes()], pa.binary()))
+        total = np.zeros(_PART, np.uint32)
+        for c in table.column("counts"):
+            total += np.minimum(np.frombuffer(zlib.decompress(c.as_buffer()), np.uint32), ~total)  # stays at the largest number
+        return table.slice(0, 1).select(["part", "task"]).append_column("counts", pa.array([zlib.compress(total, 1)], pa.binary()))
 
     rows = docs.select("text").mapInArrow(count, "part int, task bigint, counts binary")
     for keys in (["part", "task"], ["part"]):  # in two steps, so that no task gets one row from every other task
         rows = rows.groupBy(*keys).applyInArrow(add, rows.schema)
-    total = np.zeros((CELLS // _PART, _PART), np.int64)
+    total = np.zeros((CELLS // _PART, _PART), np.uint32)
     for r in rows.collect():
-        total[r.part] = np.frombuffer(r.counts, np.int64)
+        total[r.part] = np.frombuffer(zlib.decompress(r.counts), np.uint32)
     return docs.sparkSession.sparkContext.broadcast(total.ravel())
 
 
-def _joined(sets: Iterator[np.ndarray]) -> list[np.ndarray]:
-    held = list(sets)
-    return [np.concatenate(held)] if held else []
-
-
 def _signature(grams: np.ndarray) -> bytes:
     return hashlib.blake2b(grams.tobytes(), digest_size=16).digest()
 
 
 def _described(docs: DataFrame, n: int, percent: int, counts: Broadcast) -> DataFrame:
-    """``(key, size, signature, spread, rare)``: ``rare`` holds the n-grams to join on, rarest first."""
+    """``(key, size, signature, rare, spread0, spread1)``.
+
+    ``rare`` holds the n-grams to join on, rarest first.  The spread counts the
+    n-grams in each sixteenth of the hash range, up to 255, in eight bits each.
+    """
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -101,16 +103,17 @@ def _described(docs: DataFrame, n: int, percent: int, counts: Broadcast) -> Data
                     size = len(grams)
                     order = np.argsort(counts.value[(grams % np.uint64(CELLS)).astype(np.int64)], kind="stable")
                     rare = grams[order[:size - ceil(size * percent / 100) + 1]] if size else grams
-                    quarters = np.minimum(np.bincount((grams >> np.uint64(62)).astype(np.int64), minlength=4), 0x7FFF)
-                    out.append((size, _signature(grams), int(sum(int(q) << 16 * i for i, q in enumerate(quarters))),
-                                rare.view(np.int64)))
+                    spread = np.minimum(np.bincount((grams >> np.uint64(60)).astype(np.int64), minlength=16), 255)
+                    out.append((size, _signature(grams), spread.astype(np.uint8).tobytes(), rare.view(np.int64)))
                 yield pa.RecordBatch.from_arrays(
                     [rows.column(0), *(pa.array(c, t) for c, t in zip(zip(*out, strict=True), (
-                        pa.int64(), pa.binary(), pa.int64(), pa.list_(pa.int64())), strict=True))],
+                        pa.int64(), pa.binary(), pa.binary(), pa.list_(pa.int64())), strict=True))],
                     names=["key", "size", "signature", "spread", "rare"])
 
     return docs.select("key", "text").mapInArrow(
-        describe, "key bigint, size bigint, signature binary, spread bigint, rare array<bigint>")
+        describe, "key bigint, size bigint, signature binary, spread binary, rare array<bigint>").withColumns({
+            f"spread{i}": F.conv(F.hex(F.substring("spread", 8 * i + 1, 8)), 16, -10).cast("bigint") for i in (0, 1)
+        }).drop("spread")
 
 
 def _sets(docs: DataFrame, n: int, wanted: Broadcast) -> DataFrame:
@@ -153,12 +156,12 @@ def _may_link(percent: int) -> Column:
     a, b = F.col("a_size"), F.col("b_size")
     least = F.ceil(percent * (a + b) / (100 + percent))  # n-grams that the two have to share
     after = F.least(a - F.col("a_place"), b - F.col("b_place"))
-    part = lambda c, i: F.shiftright(F.col(c), 16 * i).bitwiseAND(F.lit(0x7FFF))
-    apart = sum(F.abs(part("a_spread", i) - part("b_spread", i)) for i in range(4))
+    part = lambda c, i: F.shiftright(F.col(f"{c}_spread{i // 8}"), 8 * (i % 8)).bitwiseAND(F.lit(0xFF))
+    apart = sum(F.abs(part("a", i) - part("b", i)) for i in range(16))
     return (F.least(a, b) * 100 >= percent * F.greatest(a, b)) & (after >= least) & (apart <= a + b - 2 * least)
 
 
-def _links(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _links(lists: DataFrame, compare: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
     """Enough similar pairs ``(a, b)`` to connect all nodes that similar pairs connect."""
     found, compared, pivots = None, None, 1
     lists = lists.withColumn("component", F.col("node"))
@@ -172,7 +175,7 @@ def _links(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         if compared is not None:
             pairs = pairs.join(compared, ["a", "b"], "left_anti")
         pairs = written(pairs, "similar_pairs")
-        links = written(_similar(pairs, sets, percent), "similar_links")
+        links = written(compare(pairs), "similar_links")
         found = links if found is None else found.unionByName(links)
         compared = pairs if compared is None else compared.unionByName(pairs)
         components = linked_components(found).withColumnRenamed("component", "now")
@@ -200,17 +203,20 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", n:
     docs = docs.select(F.col(key).cast("bigint").alias("key"), F.col(text).alias("text"))
     rows = written(_described(docs, n, percent, _gram_counts(docs, n)), "similar_texts")
     nodes = written(rows.filter("size > 0").dropDuplicates(["signature"]).select(
-        F.monotonically_increasing_id().alias("node"), "signature", "size", "spread", "rare"), "similar_nodes")
-    grams = nodes.select("node", "size", "spread", F.posexplode("rare").alias("place", "gram"))
+        F.monotonically_increasing_id().alias("node"), "signature", "size", "spread0", "spread1", "rare"), "similar_nodes")
+    grams = nodes.select("node", F.posexplode("rare").alias("place", "gram"))
     shared = grams.groupBy("gram").agg(F.count("*").alias("n")).filter("n > 1").select("gram")
-    lists = written(grams.join(shared, "gram"), "similar_lists")
-    near = nodes.join(lists.select("node").distinct(), "node", "left_semi").select(
-        "node", "signature", F.conv(F.substring(F.hex("signature"), 1, 16), 16, -10).cast("bigint").alias("hash"))
-    near = written(near, "similar_candidates")
-    wanted = hash_filter(near, "hash", _FILTER_BITS)
-    sets = written(_sets(docs, n, wanted).join(near, "signature").dropDuplicates(["node"]).select("node", "grams"),
-                   "similar_sets")
-    components = linked_components(_links(lists, sets, percent))
+    lists = written(grams.join(shared, "gram").join(nodes.drop("signature", "rare"), "node"), "similar_lists")
+
+    def compare(pairs: DataFrame) -> DataFrame:
+        some = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+        near = written(nodes.join(some, "node").select(
+            "node", "signature", F.conv(F.substring(F.hex("signature"), 1, 16), 16, -10).cast("bigint").alias("hash")),
+            "similar_candidates")
+        sets = _sets(docs, n, hash_filter(near, "hash", _FILTER_BITS)).join(near, "signature").dropDuplicates(["node"])
+        return _similar(pairs, written(sets.select("node", "grams"), "similar_sets"), percent)
+
+    components = linked_components(_links(lists, compare, percent))
     texts = rows.filter("size > 0").groupBy("signature").agg(F.min("key").alias("key"))
     members = nodes.select("node", "signature").join(texts, "signature").join(components, "node", "left").withColumn(
         "component", F.coalesce("component", "node"))

@@ -17,7 +17,7 @@ def written(df: DataFrame, job: str) -> DataFrame:
     recomputation, and Spark knows the size, so it broadcasts only small tables.
     """
     path = run_folder(df.sparkSession, job)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
