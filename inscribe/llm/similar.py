@@ -237,7 +237,8 @@ def keep_one_of_each(docs: DataFrame, text: str = "text", n: int = 5, percent: i
 
     ``docs`` must be stored rows.  Texts without words all stay.
     """
-    rows = docs.withColumn("_row", F.monotonically_increasing_id())
-    groups = similar_groups(rows, "_row", text, n, percent)
-    later = written(groups.filter("component_id < _row").select("_row"), "similar_later")
-    return rows.join(later, "_row", "left_anti").drop("_row")
+    rows = docs.select(F.monotonically_increasing_id().alias("place"), F.col(text).alias("text"),
+                       F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("all"))
+    groups = similar_groups(rows, "place", "text", n, percent)
+    later = written(groups.filter("component_id < place").select("place"), "similar_later")
+    return rows.join(later, "place", "left_anti").select("all.*")
