@@ -83,8 +83,9 @@ def with_copies(docs: DataFrame, expected: str, size: str, source: str = "_sourc
         "_share", "_class", "_slice", "_start", "_end")
 
 
-def _planned(docs: DataFrame, source: str, text: str) -> DataFrame:
-    sized = docs.withColumns({"_size": word_count(text), "_source": _stratum(source)})
+def _planned(docs: DataFrame, source: str) -> DataFrame:
+    """Rows with a ``_size`` and the copies that their source's target asks for."""
+    sized = docs.withColumn("_source", _stratum(source))
     targets = written(source_targets(sized.select(F.col(source).alias("source"), F.col("_size").alias("size"))),
                       "mixture_targets")
     return sized.join(targets, "_source").withColumn(
@@ -99,15 +100,16 @@ def mix_sources(docs: DataFrame, source: str = "source", text: str = "text", key
     """
     packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"),
                          F.col(key).alias("_key"), F.col(source).alias("_from"), F.col(text).alias("_text"))
-    rows = _planned(packed, "_from", "_text").select("_row", "_key", "_source", "_size", "_expected")
+    rows = _planned(packed.withColumn("_size", word_count("_text")), "_from").select("_row", "_key", "_source", "_size", "_expected")
     drawn = with_copies(rows, "_expected", "_size", key="_key").filter("copies > 0")
     return drawn.select("_row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("_row.*")
 
 
 def mixture_report(spark: SparkSession, tables: str) -> DataFrame:
     """What the mix takes of each row of the ``documents`` table, in words."""
-    docs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "source", "text")
-    rows = _planned(docs, "source", "text").drop("text")
+    sizes = written(spark.read.parquet(f"{tables}/documents.parquet").select(
+        "doc_id", "source", word_count().alias("_size")), "mixture_sizes")
+    rows = _planned(sizes, "source")
     return with_copies(rows, "_expected", "_size").select(
         "doc_id", F.col("_size").alias("size"), "source_size", "target",
         (F.col("copies") * F.col("_size")).alias("taken"))
