@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 
 from inscribe.functions._col import as_col
 
-# Text shapes accepted by the parsers.
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-ISO_DATE_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-ISO_TIMESTAMP_NTZ = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?)?$"
-DECIMAL_NUMBER = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
-SIGNED_INTEGER = r"^[+-]?[0-9]+$"
-INTEGER_WITH_FRACTION = r"^[+-]?[0-9]+(\.[0-9]*)?$"
-DIGITS_AND_DOTS = r"^[0-9.]+$"
+# Text shapes accepted by the parsers; \z, unlike $, does not match before a final line break.
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+ISO_DATE_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+ISO_TIMESTAMP_NTZ = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?)?\z"
+DECIMAL_NUMBER = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
+SIGNED_INTEGER = r"^[+-]?[0-9]+\z"
+INTEGER_WITH_FRACTION = r"^[+-]?[0-9]+(\.[0-9]*)?\z"
+DIGITS_AND_DOTS = r"^[0-9.]+\z"
 
 # Spellings of the investigation flag.
 FLAG_TRUE = ["Yes", "Y", "True", "1"]

@@ -52,5 +52,5 @@ def salted_token(c: "Column | str", salt: str, digits: int | None = None) -> Col
     non-empty run of digits qualifies; other text gives NULL.
     """
     d = F.regexp_replace(as_col(c), " ", "")
-    shape = rf"^[0-9]{{{digits}}}$" if digits else r"^[0-9]+$"
+    shape = rf"^[0-9]{{{digits}}}\z" if digits else r"^[0-9]+\z"
     return F.when(d.rlike(shape), F.sha2(F.concat(F.lit(f"{salt}:"), d), 256))

@@ -459,7 +459,7 @@ def profile_conflicts(summary: DataFrame) -> DataFrame:
 
 # --- identity numbers ----------------------------------------------------------
 
-AADHAAR_SHAPE = r"^[0-9]{12}$"
+AADHAAR_SHAPE = r"^[0-9]{12}\z"
 
 
 def identity_numbers(feeds: Frames) -> DataFrame:

@@ -123,3 +123,12 @@ def test_json_fields(spark):
     assert tuple(rows[0]) == (" CU1", "123456789012", None, None, True)
     assert tuple(rows[1]) == ("CU2", "0123", None, "41.70", True)
     assert all(tuple(r) == (None, None, None, None, False) for r in rows[2:])
+
+
+def test_final_line_break_is_no_number(spark):
+    from pyspark.sql import functions as F
+
+    from inscribe.functions.parse import conform_int, parse_date, parse_int, parse_unsigned
+    row = spark.createDataFrame([("7\n", "2024-01-02\n")], "n string, d string").select(
+        parse_int("n"), parse_unsigned("n"), conform_int("n"), parse_date(F.col("d"))).first()
+    assert list(row) == [None] * 4
