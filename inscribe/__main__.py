@@ -30,10 +30,11 @@ def job_table() -> dict:
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="inscribe")
     sub = parser.add_subparsers(dest="command", required=True)
-    r = sub.add_parser("refresh", help="run or resume all layers")
+    r = sub.add_parser("refresh", help="run all layers")
     r.add_argument("raw_dir")
     r.add_argument("root")
     r.add_argument("--as-of", default=config.DEFAULT_AS_OF.isoformat())
+    r.add_argument("--resume", action="store_true", help="continue a stopped run of the same data and as-of time")
     j = sub.add_parser("run", help="compute one job and write it")
     j.add_argument("job")
     j.add_argument("raw_dir")
@@ -47,7 +48,7 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     spark = SparkSession.builder.appName(f"inscribe-{args.command}").getOrCreate()
     if args.command == "refresh":
-        refresh.refresh_all_layers(spark, args.raw_dir, args.root, args.as_of).show(truncate=False)
+        refresh.refresh_all_layers(spark, args.raw_dir, args.root, args.as_of, resume=args.resume).show(truncate=False)
     else:
         table = job_table()
         if args.job not in table:

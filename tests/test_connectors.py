@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from inscribe import schemas
@@ -86,7 +87,7 @@ def test_feed_schema_check_all_ok(spark, odd):
 
 def test_refresh_restart_matches_single_run(spark, scratch, odd):
     one = refresh_all_layers(spark, odd, f"{scratch}/one").collect()
-    partial = Refresh(spark, odd, f"{scratch}/two")
+    partial = Refresh(spark, odd, f"{scratch}/two", resume=True)
     from inscribe.plans import bronze as B
     for feed in schemas.ALL_FEEDS[:3]:
         partial.stage("bronze", schemas.BRONZE_TABLES[feed],
@@ -99,6 +100,25 @@ def test_refresh_restart_matches_single_run(spark, scratch, odd):
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
+def test_refresh_takes_new_data_and_unfinished_stages_again(spark, scratch):
+    rows = lambda n: lambda: spark.range(n).toDF("id")
+    first = Refresh(spark, "unused", scratch)
+    first.stage("silver", "t", rows(2))
+    Refresh(spark, "unused", scratch).stage("silver", "t", rows(3))  # the same as-of time, other data
+    assert spark.read.parquet(f"{scratch}/silver/t").count() == 3
+    resumed = Refresh(spark, "unused", scratch, resume=True)
+    resumed.stage("silver", "t", rows(4))
+    assert spark.read.parquet(f"{scratch}/silver/t").count() == 3
+
+    def stopped():
+        rows(5)().write.mode("overwrite").parquet(f"{scratch}/silver/t")
+        raise KeyboardInterrupt
+
+    with pytest.raises(KeyboardInterrupt):
+        first.stage("silver", "t", None, stopped)
+    assert not resumed.done("silver", "t")
+
+
 def test_refresh_publishes_gold_over_jdbc(spark, scratch, sf001):
     url = jdbc.embedded_url("inscribe_test_gold")
     report = {r["table_name"]: r["row_count"] for r in
