@@ -103,3 +103,10 @@ def test_keep_first_ignores_partitioning(spark, parts):
         if k not in best or (a, -b) > (best[k][1], -best[k][2]):
             best[k] = (k, a, b)
     assert got == sorted(best.values())
+
+
+def test_connected_components_long_chain(spark):
+    n = 1000
+    edges = [(i, f"{i}-{i + 1}") for i in range(n)] + [(i + 1, f"{i}-{i + 1}") for i in range(n)]
+    got = connected_components(spark.createDataFrame(edges, "node int, key string")).collect()
+    assert len(got) == n + 1 and {r.component for r in got} == {0}
