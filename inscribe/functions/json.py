@@ -24,14 +24,19 @@ from inscribe.functions._col import as_col
 def json_valid_object(data: "Column | str") -> Column:
     """True when the text is one complete JSON object (not null, an array or truncated)."""
     d = as_col(data)
-    return F.coalesce(F.json_object_keys(d).isNotNull() & d.rlike(r"\}\s*$"), F.lit(False))
+    # Only one complete value is right both as a list's only element and as a field followed by another.
+    alone = F.json_array_length(F.concat(F.lit("["), d, F.lit("]"))) == 1
+    closed = F.get_json_object(F.concat(F.lit('{"document":'), d, F.lit(',"end":1}')), "$.end") == "1"
+    return F.coalesce(d.rlike(r"^\s*\{") & alone & closed, F.lit(False))
 
 
 def _field_value(doc: Column, text: Column, field: str) -> Column:
     parsed = doc.getField(field)
-    written = F.regexp_extract(text, '"' + re.escape(field) + r'"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+    numbers = F.regexp_extract_all(text, F.lit('"' + re.escape(field) + r'"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
+    # A nested object may have a field of that name too: take the text that reads as the parsed number.
+    written = F.get(F.filter(numbers, lambda n: n.try_cast("double") == parsed.try_cast("double")), F.lit(0))
     rendered_decimal = parsed.rlike(r"^-?[0-9]+(\.[0-9]+)?E-?[0-9]+$|^-?[0-9]+\.[0-9]+$")
-    return F.when(rendered_decimal, F.coalesce(F.nullif(written, F.lit("")), parsed)).otherwise(parsed)
+    return F.when(rendered_decimal, F.coalesce(written, parsed)).otherwise(parsed)
 
 
 def json_text_fields(data: "Column | str", fields: list[str]) -> dict[str, Column]:

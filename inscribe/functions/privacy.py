@@ -45,6 +45,12 @@ def mask_keep_ends(c: "Column | str", fill: str, min_len: int | None = None, exa
     return F.when(qualifies, masked).otherwise(s)
 
 
+def star_identity_fields(document: "Column | str") -> Column:
+    """JSON text, whole or broken, with the values of its identity-number fields replaced by stars."""
+    return F.regexp_replace(
+        as_col(document), r'("(?:aadhaar_number|dl_number)"\s*:\s*)(?!null)("(?:[^"\\]|\\.)*+"?|[^,}\s]+)', '$1"***"')
+
+
 def salted_token(c: "Column | str", salt: str, digits: int | None = None) -> Column:
     """Keyed token of a number: SHA-256 of ``salt:number`` with spaces removed.
 

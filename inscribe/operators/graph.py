@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from inscribe.session import shared_root
+
 
 def connected_components(edges: DataFrame, node: str = "node", key: str = "key") -> DataFrame:
     """``(node, component)`` for nodes that are linked through shared keys.
@@ -23,6 +25,7 @@ def connected_components(edges: DataFrame, node: str = "node", key: str = "key")
     ``edges`` holds ``(node, key)`` pairs; nodes without a key are absent.
     ``component`` is the smallest node of the component.
     """
+    shared_root(edges.sparkSession)
     e = edges.select(F.col(node).alias("n"), F.col(key).alias("k")).filter(
         F.col("n").isNotNull() & F.col("k").isNotNull()).distinct().checkpoint(eager=True)
     links = e.join(e.groupBy("k").agg(F.min("n").alias("first")), "k").select("n", "first")
@@ -39,6 +42,7 @@ def linked_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame
     ``component`` is the smallest node that can be reached.  Pairs of a node
     with itself and pairs with a NULL are ignored.
     """
+    shared_root(links.sparkSession)
     stars = links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).filter(
         F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col("u") > F.col("v"))).distinct().checkpoint(eager=True)
     before = None

@@ -17,8 +17,10 @@ from inscribe.plans import gold as G
 from inscribe.plans import identity as ID
 from inscribe.plans import reports as R
 from inscribe.plans.layers import silver_from_raw, stage_from_raw
+from inscribe.plans.silver import STAGES
 from inscribe.session import run_folder
 from inscribe.sources.feeds import conform_schema, read_feed
+from inscribe.sources.files import write_overwrite
 
 AS_OF = config.DEFAULT_AS_OF
 
@@ -34,46 +36,73 @@ def land_bronze_job(spark: SparkSession, raw_dir: str, bronze_dir: str | None =
     return B.land_all(spark, raw_dir, bronze_dir or run_folder(spark, "bronze"), as_of)
 
 
-def silver_customer_job(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return silver_from_raw(spark, raw_dir)["silver_customer"]
+def _replaced(spark: SparkSession, df: DataFrame, folder: str | None, name: str) -> DataFrame:
+    """Write ``df`` as table ``name`` of ``folder`` (default: a fresh one), replacing its content, and read it back."""
+    path = f"{(folder or run_folder(spark, name)).rstrip('/')}/{name}"
+    write_overwrite(df, path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
-def silver_identity_job(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return silver_from_raw(spark, raw_dir)["silver_identity"]
+def _silver_table(spark: SparkSession, raw_dir: str, name: str, silver_dir: str | None) -> DataFrame:
+    return _replaced(spark, silver_from_raw(spark, raw_dir, AS_OF)[name], silver_dir, name)
 
 
-def silver_policy_job(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return silver_from_raw(spark, raw_dir)["silver_policy"]
+def silver_customer_job(spark: SparkSession, raw_dir: str, silver_dir: str | None = None) -> DataFrame:
+    return _silver_table(spark, raw_dir, "silver_customer", silver_dir)
 
 
-def silver_relation_job(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return silver_from_raw(spark, raw_dir, AS_OF)["silver_relation"]
+def silver_identity_job(spark: SparkSession, raw_dir: str, silver_dir: str | None = None) -> DataFrame:
+    return _silver_table(spark, raw_dir, "silver_identity", silver_dir)
 
 
-def silver_claim_job(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return silver_from_raw(spark, raw_dir, AS_OF)["silver_claim"]
+def silver_policy_job(spark: SparkSession, raw_dir: str, silver_dir: str | None = None) -> DataFrame:
+    return _silver_table(spark, raw_dir, "silver_policy", silver_dir)
 
 
-def silver_underwriting_job(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return silver_from_raw(spark, raw_dir)["silver_underwriting"]
+def silver_relation_job(spark: SparkSession, raw_dir: str, silver_dir: str | None = None) -> DataFrame:
+    return _silver_table(spark, raw_dir, "silver_relation", silver_dir)
 
 
-def silver_insurance_dataset_job(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return silver_from_raw(spark, raw_dir, AS_OF)["silver_insurance_dataset"]
+def silver_claim_job(spark: SparkSession, raw_dir: str, silver_dir: str | None = None) -> DataFrame:
+    return _silver_table(spark, raw_dir, "silver_claim", silver_dir)
+
+
+def silver_underwriting_job(spark: SparkSession, raw_dir: str, silver_dir: str | None = None) -> DataFrame:
+    """Silver underwriting; prints how many rows there were before and after validation."""
+    table = _silver_table(spark, raw_dir, "silver_underwriting", silver_dir)
+    read = read_feed(spark, raw_dir, "raw_underwriting").count()
+    print(f"silver_underwriting: {read} rows before validation, {table.count()} after")
+    return table
+
+
+def silver_insurance_dataset_job(spark: SparkSession, raw_dir: str, silver_dir: str | None = None) -> DataFrame:
+    return _silver_table(spark, raw_dir, "silver_insurance_dataset", silver_dir)
 
 
 # --- gold ---------------------------------------------------------------------
 
-def gold_detail_job(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return G.gold_detail(silver_from_raw(spark, raw_dir, AS_OF), AS_OF)
+def gold_detail_job(spark: SparkSession, raw_dir: str, gold_dir: str | None = None) -> DataFrame:
+    """The gold detail table, created if missing, with its content replaced."""
+    return _replaced(spark, G.gold_detail(silver_from_raw(spark, raw_dir, AS_OF), AS_OF), gold_dir, "gold_detail")
 
 
-def gold_summary_job(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return G.gold_summary(silver_from_raw(spark, raw_dir, AS_OF), AS_OF)
+def gold_summary_job(spark: SparkSession, raw_dir: str, gold_dir: str | None = None) -> DataFrame:
+    """The gold summary table, emptied and reloaded; logs the data-quality alerts that fire."""
+    silver = silver_from_raw(spark, raw_dir, AS_OF)
+    table = _replaced(spark, G.gold_summary(silver, AS_OF), gold_dir, "gold_summary")
+    G.report_alerts(G.gold_summary_alerts(silver, AS_OF, summary=table))
+    return table
 
 
 def gold_summary_alerts_job(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return G.gold_summary_alerts(silver_from_raw(spark, raw_dir, AS_OF), AS_OF)
+    """The two data-quality alerts; those that fire are logged as warnings."""
+    alerts = _replaced(spark, G.gold_summary_alerts(silver_from_raw(spark, raw_dir, AS_OF), AS_OF), None, "alerts")
+    G.report_alerts(alerts)
+    return alerts
+
+
+def _gold_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return G.gold_summary(silver_from_raw(spark, raw_dir, AS_OF), AS_OF)
 
 
 # --- declared types and documents ---------------------------------------------
@@ -147,7 +176,6 @@ def policies_since_cutoff_job(spark: SparkSession, raw_dir: str) -> DataFrame:
 # --- validation and quality ----------------------------------------------------
 
 def _stages(spark, raw_dir):
-    from inscribe.plans.silver import STAGES
     return {job: stage_from_raw(spark, raw_dir, job, AS_OF) for job in STAGES}
 
 
@@ -156,12 +184,12 @@ def validation_counts_job(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def rejects_by_rule_job(spark: SparkSession, raw_dir: str, quarantine_dir: str | None = None) -> DataFrame:
-    """Failing rows per rule; rejected rows are written with their failed rules, one table per job."""
-    stages = _stages(spark, raw_dir)
+    """Failing rows per rule; rejected rows are written as they came, with their failed rules, one table per job."""
     root = quarantine_dir or run_folder(spark, "rejects")
-    for job, stage in stages.items():
+    for job in STAGES:
+        stage = stage_from_raw(spark, raw_dir, job, AS_OF, keep_source=True)
         R.quarantine(stage).write.mode("overwrite").parquet(f"{root}/{job}")
-    return R.rejects_by_rule(stages)
+    return R.rejects_by_rule(_stages(spark, raw_dir))
 
 
 def null_rate_report_job(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -253,7 +281,7 @@ def claim_amount_outliers_job(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def audit_sample_claims_job(spark: SparkSession, raw_dir: str, seed: int = 7) -> DataFrame:
-    return R.audit_sample_claims(silver_from_raw(spark, raw_dir, AS_OF), seed)
+    return R.audit_sample_claims(read_feed(spark, raw_dir, "raw_claims"), seed)
 
 
 # --- links and customers -----------------------------------------------------------
@@ -281,15 +309,15 @@ def top_fanout_customers_job(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def approval_by_risk_profile_job(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return R.approval_by_risk_profile(gold_summary_job(spark, raw_dir))
+    return R.approval_by_risk_profile(_gold_summary(spark, raw_dir))
 
 
 def approx_distinct_customers_by_policy_type_job(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return R.approx_distinct_customers_by_policy_type(gold_summary_job(spark, raw_dir))
+    return R.approx_distinct_customers_by_policy_type(_gold_summary(spark, raw_dir))
 
 
 def profile_conflicts_job(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return R.profile_conflicts(gold_summary_job(spark, raw_dir))
+    return R.profile_conflicts(_gold_summary(spark, raw_dir))
 
 
 def clear_identity_leak_check_job(spark: SparkSession, raw_dir: str) -> DataFrame:

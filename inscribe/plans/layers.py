@@ -58,10 +58,16 @@ def silver_from_bronze(spark: SparkSession, bronze_dir: str, as_of=config.DEFAUL
     return _silver(lambda feed: read_bronze(spark, bronze_dir, feed), as_of)
 
 
-def stage_from_raw(spark: SparkSession, raw_dir: str, job: str, as_of=config.DEFAULT_AS_OF) -> S.Stage:
-    """The parsed rows and validation rules of one silver job over a raw feed."""
+def stage_from_raw(spark: SparkSession, raw_dir: str, job: str, as_of=config.DEFAULT_AS_OF,
+                   keep_source: bool = False) -> S.Stage:
+    """The parsed rows and validation rules of one silver job over a raw feed.
+
+    With ``keep_source`` the rows also carry the row they came from, identity numbers masked.
+    """
     feed, build = S.STAGES[job]
     bronze = read_bronze_of(spark, raw_dir, feed)
+    if keep_source:
+        bronze = S.with_source_row(bronze)
     if job in ("silver_relation", "silver_claim", "silver_insurance_dataset"):
         return build(bronze, as_of=as_of)
     return build(bronze)

@@ -23,6 +23,7 @@ from inscribe.operators.quantiles import lower_quantile
 from inscribe.operators.ranking import global_rank, top_k
 from inscribe.plans import silver as S
 from inscribe.plans.gold import summary_inputs
+from inscribe.sources.feeds import to_bronze
 
 Frames = Mapping[str, DataFrame]
 
@@ -78,10 +79,14 @@ def rejects_by_rule(stages: Mapping[str, "S.Stage"]) -> DataFrame:
 
 
 def quarantine(stage: "S.Stage") -> DataFrame:
-    """Rows a silver job rejects, with the names of the rules they fail."""
+    """Rows a silver job rejects, as its feed had them, with the names of the rules they fail.
+
+    ``stage`` carries its source rows, in which identity numbers are masked.
+    """
     failed = F.filter(
         F.array(*[F.when(fail, F.lit(name)) for name, fail in stage.rules.items()]), lambda x: x.isNotNull())
-    return stage.rows.withColumn("failed_rules", failed).filter(F.size("failed_rules") > 0)
+    return stage.rows.select("source_row", failed.alias("failed_rules")).filter(F.size("failed_rules") > 0).select(
+        "source_row.*", "failed_rules")
 
 
 def null_rate_report(feeds: Frames, threshold: float = config.CREDIT_SCORE_NULL_RATE_THRESHOLD) -> DataFrame:
@@ -317,14 +322,16 @@ def claim_amount_outliers(silver: Frames, factor: float = 10.0) -> DataFrame:
         (F.col("group_mad") > 0) & (F.col("claim_amount") > F.col("group_median") + F.lit(factor) * F.col("group_mad")))
 
 
-def audit_sample_claims(silver: Frames, seed: int = 7, fraction: float = 0.01) -> DataFrame:
+def audit_sample_claims(feed: DataFrame, seed: int = 7, fraction: float = 0.01) -> DataFrame:
     """An independent ``fraction`` draw of silver claims (each status group sampled alike).
 
-    Each row is kept by a seeded Bernoulli draw, so every status group,
-    including NULL, is sampled at the same rate; the same seed and input
-    files give the same sample.
+    ``feed`` is the claims feed as read from its files.  A row is kept by a
+    hash of the seed, its file's name and its place in the file, so every
+    status group, including NULL, is sampled at the same rate, and the same
+    seed and files give the same sample however Spark splits them.
     """
-    return silver["silver_claim"].filter(F.rand(seed) < F.lit(fraction)).select(
+    draw = F.pmod(F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index"), F.lit(1 << 32)) / (1 << 32)
+    return S.silver_claim(to_bronze(feed.filter(draw < fraction), "raw_claims")).select(
         "policy_id", "claim_amount", "date", "status", "investigation_required")
 
 
@@ -410,9 +417,11 @@ def recent_dataset_profiles(silver: Frames, as_of=config.DEFAULT_AS_OF, days: in
 
 def top_fanout_customers(detail: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` customers with most gold detail rows."""
-    per_customer = detail.groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("gold_rows"), F.countDistinct("policy_id").alias("distinct_policies"),
-        F.countDistinct("claim_id").alias("distinct_claims"))
+    claims = detail.groupBy("customer_id", "claim_id").agg(F.count(F.lit(1)).alias("rows")).groupBy("customer_id").agg(
+        F.sum("rows").alias("gold_rows"), F.count("claim_id").alias("distinct_claims"))
+    policies = detail.select("customer_id", "policy_id").distinct().groupBy(F.col("customer_id").alias("owner")).agg(
+        F.count("policy_id").alias("distinct_policies"))
+    per_customer = claims.join(policies, F.col("customer_id").eqNullSafe(F.col("owner")))
     ranked = top_k(per_customer, [F.col("gold_rows").desc(), F.col("customer_id").asc()], k)
     return ranked.select(F.col("rank").cast("int"), "customer_id", "gold_rows", "distinct_policies", "distinct_claims")
 

@@ -26,7 +26,7 @@ from inscribe.functions.parse import (
     parse_amount, parse_amount_with_units, parse_date, parse_flag, parse_int, parse_source_date,
     parse_unsigned,
 )
-from inscribe.functions.privacy import mask_hash, mask_hash_keep_suffix, mask_keep_prefix
+from inscribe.functions.privacy import mask_hash, mask_hash_keep_suffix, mask_keep_prefix, star_identity_fields
 from inscribe.functions.text import title_text, trim_text, upper_text
 from inscribe.operators.relational import keep_first, latest_first
 
@@ -48,6 +48,19 @@ class Stage:
         return self.rows.filter(self.passed())
 
 
+SOURCE_ROW = "source_row"
+
+
+def with_source_row(bronze: DataFrame) -> DataFrame:
+    """Add the row itself as a struct, with identity numbers hashed (in documents: starred out)."""
+    mask = {"aadhaar_number": mask_hash, "dl_number": mask_hash, "data": star_identity_fields}
+    return bronze.withColumn(SOURCE_ROW, F.struct(*[mask.get(c, F.col)(c).alias(c) for c in bronze.columns]))
+
+
+def _source_row(bronze: DataFrame) -> list[str]:
+    return [SOURCE_ROW] if SOURCE_ROW in bronze.columns else []
+
+
 def _missing(c: str) -> Column:
     return F.col(c).isNull()
 
@@ -96,8 +109,9 @@ def silver_customer(bronze: DataFrame, cutoff: _dt.date = config.CUSTOMER_CUTOFF
 # --- identity documents ----------------------------------------------------
 
 def identity_stage(bronze: DataFrame) -> Stage:
-    rows = parse_json_fields(bronze, schemas.IDENTITY_FIELDS, keep=["id", "received_at"], valid_col=None).select(
-        F.col("id").cast("bigint").alias("id"), *schemas.IDENTITY_FIELDS, "received_at")
+    rows = parse_json_fields(bronze, schemas.IDENTITY_FIELDS, keep=["id", "received_at", *_source_row(bronze)],
+                             valid_col=None).select(
+        F.col("id").cast("bigint").alias("id"), *schemas.IDENTITY_FIELDS, "received_at", *_source_row(bronze))
     rules = {f: _missing(f) for f in schemas.IDENTITY_FIELDS}
     return Stage(rows, rules)
 
@@ -267,7 +281,7 @@ _DATASET_TRIMMED = ["customer_id", "name", "door_no", "street", "city", "state",
 
 
 def dataset_stage(bronze: DataFrame, as_of=config.DEFAULT_AS_OF) -> Stage:
-    flat = parse_json_fields(bronze, schemas.DATASET_FIELDS, keep=["id"], valid_col=None)
+    flat = parse_json_fields(bronze, schemas.DATASET_FIELDS, keep=["id", *_source_row(bronze)], valid_col=None)
     f = {c: F.col(c) for c in schemas.DATASET_FIELDS}
     rows = flat.select(
         F.col("id").cast("bigint").alias("id"),
@@ -280,6 +294,7 @@ def dataset_stage(bronze: DataFrame, as_of=config.DEFAULT_AS_OF) -> Stage:
         mask_hash_keep_suffix(f["dl_number"]).alias("dl_masked"),
         mask_hash_keep_suffix(f["aadhaar_number"]).alias("aadhaar_masked"),
         audit_timestamp(as_of).alias("received_at"),
+        *_source_row(bronze),
     )
     rules = {
         "age": F.coalesce(F.col("age") <= 0, F.lit(True)),

@@ -8,16 +8,20 @@ machine-local temporary folder.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster-wide checkpoint folder of this session."""
+    """The cluster-wide checkpoint folder of this session; a local session without one gets a temporary folder."""
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root and spark.sparkContext.master.startswith("local["):  # one machine: its own folder is shared
+        root = tempfile.mkdtemp(prefix="inscribe-")
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: give the session a folder that every executor can reach"

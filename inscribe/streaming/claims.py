@@ -12,7 +12,7 @@ from inscribe.plans import silver as S
 from inscribe.plans.gold import summary_inputs
 from inscribe.plans.layers import silver_from_raw
 from inscribe.operators.relational import keep_first
-from inscribe.session import path_exists
+from inscribe.session import path_exists, run_folder
 from inscribe.sources.feeds import to_bronze
 from inscribe.streaming.sources import feed_stream, run_to_end
 
@@ -48,28 +48,33 @@ def stream_claim_alerts(spark: SparkSession, source_dir: str, policies: DataFram
     ``counts/batch=<id>`` and the new alerts to ``alerts/batch=<id>``, both
     overwritten if the batch is replayed.
     """
-    owners = policies.select("policy_id", "customer_id")
+    owners_dir = run_folder(spark, "claim_alert_policies")
+    policies.select("policy_id", "customer_id").write.parquet(owners_dir)
+    owners = spark.read.schema("policy_id string, customer_id string").parquet(owners_dir)
     claims = S.silver_claim(to_bronze(feed_stream(spark, source_dir, "raw_claims", pattern, max_files_per_trigger),
                                       "raw_claims"))
     counts = claims.select("policy_id").join(owners, "policy_id", "inner").groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("claim_count"))
     alerts_dir, counts_dir = f"{out_dir}/alerts", f"{out_dir}/counts"
+    # Declared, because a stop during the first write leaves a folder without files.
+    alert_columns = "customer_id string, first_alert_batch_claims bigint, batch bigint"
+    count_columns = "customer_id string, claim_count bigint, batch bigint"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{counts_dir}/batch={batch_id}")
         crossed = batch.filter(F.col("claim_count") > limit)
         if path_exists(spark, alerts_dir):
-            earlier = spark.read.parquet(alerts_dir).filter(F.col("batch") < batch_id).select("customer_id")
+            earlier = spark.read.schema(alert_columns).parquet(alerts_dir).filter(F.col("batch") < batch_id).select("customer_id")
             crossed = crossed.join(earlier, "customer_id", "left_anti")
         fresh = crossed.select("customer_id", F.col("claim_count").alias("first_alert_batch_claims"))
         fresh.write.mode("overwrite").parquet(f"{alerts_dir}/batch={batch_id}")
-        n = spark.read.parquet(f"{alerts_dir}/batch={batch_id}").count()
+        n = spark.read.schema(fresh.schema).parquet(f"{alerts_dir}/batch={batch_id}").count()
         if n:
             log.warning("high-claim alert: %d customer(s) passed %d claims in batch %d", n, limit, batch_id)
 
     run_to_end(counts.writeStream.outputMode("update").foreachBatch(publish).option("checkpointLocation", checkpoint))
-    latest = keep_first(spark.read.parquet(counts_dir), ["customer_id"], [F.col("batch").desc()])
-    alerts = spark.read.parquet(alerts_dir).select("customer_id", "first_alert_batch_claims")
+    latest = keep_first(spark.read.schema(count_columns).parquet(counts_dir), ["customer_id"], [F.col("batch").desc()])
+    alerts = spark.read.schema(alert_columns).parquet(alerts_dir).select("customer_id", "first_alert_batch_claims")
     return alerts.join(latest.select("customer_id", "claim_count"), "customer_id").select(
         "customer_id", F.col("claim_count").cast("bigint"), F.col("first_alert_batch_claims").cast("bigint"))
 

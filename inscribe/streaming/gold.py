@@ -23,6 +23,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from inscribe import schemas
 from inscribe.plans import gold as G
@@ -58,7 +59,9 @@ def _silver_rows(feed: str, bronze: DataFrame, as_of) -> DataFrame:
 def _latest_snapshot(spark: SparkSession, gold_dir: str, before: int) -> DataFrame | None:
     if not path_exists(spark, gold_dir):
         return None
-    snaps = spark.read.parquet(gold_dir).filter(F.col("batch") < before)
+    # The schema is declared, because a stop during the first write leaves a folder without files.
+    columns = T.StructType([*schemas.GOLD_SUMMARY.fields, T.StructField("batch", T.LongType())])
+    snaps = spark.read.schema(columns).parquet(gold_dir).filter(F.col("batch") < before)
     last = snaps.agg(F.max("batch")).first()[0]
     return None if last is None else snaps.filter(F.col("batch") == last).drop("batch")
 
@@ -113,6 +116,3 @@ def stream_gold_summary_refresh(spark: SparkSession, source_dir: str, out_dir: s
     if final is None:
         return spark.createDataFrame([], schemas.GOLD_SUMMARY).select(*OUTPUT)
     return final.select(*OUTPUT)
-
-
-

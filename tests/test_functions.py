@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from inscribe import functions as X
+from inscribe.functions.privacy import star_identity_fields
 
 
 def one_col(spark, values, type_="string"):
@@ -132,3 +133,19 @@ def test_final_line_break_is_no_number(spark):
     row = spark.createDataFrame([("7\n", "2024-01-02\n")], "n string, d string").select(
         parse_int("n"), parse_unsigned("n"), conform_int("n"), parse_date(F.col("d"))).first()
     assert list(row) == [None] * 4
+
+
+def test_json_text_after_the_object_and_nested_fields(spark):
+    # made-up documents: text after the object, then a nested field named like a top-level one
+    docs = ['{"age": 1} x}', '{"age": 1}, {}', '{"age": 1}, "x": {}', '{"age": 1}], [{}', '{"a": {"age": 1.50}, "age": 2.50}']
+    df = spark.createDataFrame([(d,) for d in docs], "data string")
+    rows = df.select(X.json_valid_object("data"), X.json_text_fields(F.col("data"), ["age"])["age"]).collect()
+    assert [tuple(r) for r in rows] == [(False, None)] * 4 + [(True, "2.50")]
+
+
+def test_identity_fields_are_starred_out(spark):
+    # made-up identity numbers; the second document is deliberately truncated
+    docs = ['{"aadhaar_number": 123456789012, "dl_number": null, "age": 7}', '{"age": 7, "dl_number": "DL99']
+    df = spark.createDataFrame([(d,) for d in docs], "data string")
+    assert [r[0] for r in df.select(star_identity_fields("data")).collect()] == [
+        '{"aadhaar_number": "***", "dl_number": null, "age": 7}', '{"age": 7, "dl_number": "***"']

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import pytest
 
-from inscribe.plans import jobs
+from inscribe.plans import gold, jobs
+from inscribe.plans.layers import silver_from_raw
+from inscribe.plans.silver import STAGES
 
 PLAIN = [
-    "silver_customer_job", "silver_identity_job", "silver_policy_job", "silver_relation_job", "silver_claim_job",
-    "silver_underwriting_job", "silver_insurance_dataset_job", "gold_detail_job", "gold_summary_job",
-    "gold_summary_alerts_job", "validation_counts_job", "null_rate_report_job", "high_claim_customers_job",
+    "validation_counts_job", "null_rate_report_job", "high_claim_customers_job",
     "orphan_claims_job", "referential_integrity_report_job", "exact_duplicate_report_job", "profile_conflicts_job",
     "negative_duration_links_job", "unparsable_amounts_job", "unparsable_dates_job", "flag_spelling_report_job",
     "shared_identity_numbers_job", "policy_owner_mismatch_job", "top_fanout_customers_job",
@@ -34,8 +34,16 @@ def test_no_python_rows_or_all_pairs(spark, sf001, name):
         assert node not in plan, node
 
 
+def test_no_python_rows_or_all_pairs_in_the_layers(spark, sf001):
+    silver = silver_from_raw(spark, sf001)
+    tables = [silver[name] for name in STAGES] + [
+        build(silver) for build in (gold.gold_detail, gold.gold_summary, gold.gold_summary_alerts)]
+    for plan in map(plan_of, tables):
+        assert not [node for node in FORBIDDEN if node in plan]
+
+
 def test_filter_and_columns_reach_the_scan(spark, sf001):
-    plan = plan_of(jobs.silver_claim_job(spark, sf001))
+    plan = plan_of(silver_from_raw(spark, sf001)["silver_claim"])
     assert "PushedFilters: [IsNotNull(policy_id)]" in plan
     flags = plan_of(jobs.flag_spelling_report_job(spark, sf001))
     assert "ReadSchema: struct<investigation_required:string>" in flags
@@ -44,5 +52,5 @@ def test_filter_and_columns_reach_the_scan(spark, sf001):
 
 
 def test_ordered_dedup_limits_before_the_shuffle(spark, sf001):
-    plan = plan_of(jobs.silver_relation_job(spark, sf001))
+    plan = plan_of(silver_from_raw(spark, sf001)["silver_relation"])
     assert "WindowGroupLimit" in plan

@@ -10,6 +10,7 @@ from inscribe.plans import jobs
 from inscribe.plans import reports as R
 from inscribe.plans.gold import gold_summary
 from inscribe.plans.layers import silver_from_raw
+from inscribe.sources.feeds import read_feed
 from inscribe.plans.models import investigation_model
 
 
@@ -55,11 +56,17 @@ def test_outliers_match_exact_medians(spark, odd):
     assert R.claim_amount_outliers(silver).count() == want
 
 
-def test_audit_sample_bounds_and_repeatability(spark, sf01):
+def test_audit_sample_bounds_and_repeatability(spark, sf01, scratch):
     silver = silver_from_raw(spark, sf01)
-    a = R.audit_sample_claims(silver, seed=3)
-    b = R.audit_sample_claims(silver, seed=3)
-    assert sorted(map(repr, a.collect())) == sorted(map(repr, b.collect()))
+    feed = read_feed(spark, sf01, "raw_claims").repartition(5)
+    feed.write.option("parquet.block.size", 64 << 10).parquet(f"{scratch}/raw_claims.parquet")
+    samples = []
+    for size in ("128m", "40k"):  # the same files, split differently
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        samples.append(sorted(map(repr, R.audit_sample_claims(read_feed(spark, scratch, "raw_claims"), seed=3).collect())))
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert samples[0] == samples[1]
+    a = R.audit_sample_claims(read_feed(spark, sf01, "raw_claims"), seed=3)
     sizes = {r[0]: r[1] for r in silver["silver_claim"].groupBy("status").count().collect()}
     kept = {r[0]: r[1] for r in a.groupBy("status").count().collect()}
     for status, n in sizes.items():
