@@ -85,7 +85,7 @@ def _word_labels(slots: np.ndarray, row: np.ndarray, rows_toxic: np.ndarray) ->
     much more frequent in toxic texts.  Words that merely repeat in copies of a
     toxic text are not needed and stay clean.
     """
-    seen = np.unique((row.astype(np.int64) * SLOTS + slots).ravel())
+    seen = np.unique(np.concatenate([np.unique(row.astype(np.int64) * SLOTS + side) for side in slots]))
     texts, feature = seen // SLOTS, seen % SLOTS
     bad, clean = rows_toxic.sum(), max(1, (~rows_toxic).sum())
     in_clean = np.bincount(feature[~rows_toxic[texts]], minlength=SLOTS)
@@ -122,18 +122,18 @@ def learn(texts: list[str], toxic: list[bool], steps: int = 25) -> Model:
     np.add.at(seen, (labels[at - 1].astype(int), labels[at].astype(int)), 1)
     moves = np.log((seen + 1) / (seen + 1).sum(axis=1, keepdims=True))
     for _ in range(steps):
-        scores = weights[slots].sum(axis=0)
+        scores = sum(weights[side] for side in slots)
         p, ahead, behind = marginals(scores, w.first[:-1][np.diff(w.first) > 0], moves)
-        gradient = np.bincount(slots.ravel(), np.tile(labels - p, len(slots)), SLOTS) - 0.01 * weights
-        after = np.exp(np.clip(scores, -30, 30))[at] * behind[at]
-        pairs = np.exp(moves)[:, :, None] * np.stack([np.ones(len(at)), ahead[at - 1]])[:, None] * np.stack(
-            [np.ones(len(at)), after])[None]
-        moved = seen - (pairs / pairs.sum(axis=(0, 1))).sum(axis=2) - 0.01 * moves
+        gradient = sum(np.bincount(side, labels - p, SLOTS) for side in slots) - 0.01 * weights
+        m, before, after = np.exp(moves), ahead[at - 1], np.exp(np.clip(scores, -30, 30))[at] * behind[at]
+        whole = m[0, 0] + m[0, 1] * after + before * (m[1, 0] + m[1, 1] * after)
+        pairs = m * [[(1 / whole).sum(), (after / whole).sum()], [(before / whole).sum(), (before * after / whole).sum()]]
+        moved = seen - pairs - 0.01 * moves
         pace_w += gradient ** 2
         pace_m += moved ** 2
         weights += 0.5 * gradient / np.sqrt(pace_w)
         moves += 0.2 * moved / np.sqrt(pace_m)
-    p = marginals(weights[slots].sum(axis=0), w.first[:-1][np.diff(w.first) > 0], moves)[0]
+    p = marginals(sum(weights[side] for side in slots), w.first[:-1][np.diff(w.first) > 0], moves)[0]
     x, fit = _text_features(p, w), np.zeros(3)
     for _ in range(25):  # Newton steps of a logistic regression
         q = 1 / (1 + np.exp(-x @ fit))
@@ -141,13 +141,13 @@ def learn(texts: list[str], toxic: list[bool], steps: int = 25) -> Model:
     return Model(weights.astype(np.float32), moves, fit)
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE) -> tuple[list[str], list[bool]]:
-    """At most ``rows`` labelled texts, up to a quarter of them toxic, in an order that the keys' hashes fix."""
+def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE) -> DataFrame:
+    """``(text, toxic, turn)`` of at most ``rows`` labelled texts, up to a quarter toxic, the first by their keys' hashes."""
     known = docs.join(labels.filter("toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic")), "doc_id")
     known = known.filter(F.length("text") <= LONGEST).select("text", "toxic", F.xxhash64("doc_id").alias("turn"))
-    found = [r for label, most in ((0, rows * 3 // 4), (1, rows // 4))
-             for r in known.filter(F.col("toxic") == label).orderBy("turn", "text").limit(most).collect()]
-    return [r.text for r in found], [r.toxic == 1 for r in found]
+    clean, toxic = (known.filter(F.col("toxic") == label).orderBy("turn", "text").limit(most)
+                    for label, most in ((0, rows * 3 // 4), (1, rows // 4)))
+    return clean.unionByName(toxic)
 
 
 def score_texts(docs: DataFrame, model: Model, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -204,11 +204,24 @@ def held_out(key: str = "doc_id"):
 
 
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> Model:
-    """Learn from the labelled rows that are not held out; without both labels every score is low."""
-    texts, toxic = labelled_sample(docs, labels.filter(~held_out()))
-    if not any(toxic):
+    """Learn from the labelled rows that are not held out; without both labels every score is low.
+
+    One task fits the model to the sample, whose size has a bound, so only the
+    model comes to the driver.
+    """
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = sorted((r for b in batches for r in b.to_pylist()), key=lambda r: (r["toxic"], r["turn"], r["text"]))
+        if any(r["toxic"] == 1 for r in rows):
+            model = learn([r["text"] for r in rows], [r["toxic"] == 1 for r in rows])
+            yield pa.RecordBatch.from_pylist([{f: part.tobytes() for f, part in model._asdict().items()}])
+
+    found = labelled_sample(docs, labels.filter(~held_out())).coalesce(1).mapInArrow(
+        fit, "weights binary, moves binary, fit binary").collect()
+    if not found:
         return Model(np.zeros(SLOTS, np.float32), np.zeros((2, 2)), np.array([-5.0, 0, 0]))
-    return learn(texts, toxic)
+    return Model(np.frombuffer(found[0].weights, np.float32), np.frombuffer(found[0].moves).reshape(2, 2),
+                 np.frombuffer(found[0].fit))
 
 
 def toxicity_report(spark: SparkSession, tables: str) -> DataFrame:

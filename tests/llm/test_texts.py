@@ -14,7 +14,7 @@ from inscribe.llm.context_mixing import score_texts
 from inscribe.llm.mixture import mix_sources, source_targets
 from inscribe.llm.packing import pack
 from inscribe.llm.personal import KINDS, all_spans, plain_spans
-from inscribe.llm.toxic_spans import drop_toxic, learn
+from inscribe.llm.toxic_spans import drop_toxic, learn, toxicity_model
 from inscribe.llm.toxic_spans import score_texts as toxicity
 from inscribe.llm.warc import SEGMENT, read_archives, write_archives
 from inscribe.llm.winnow import GRAM, WINDOW, likeness, with_fingerprint
@@ -145,3 +145,10 @@ def test_language_model_scores(spark, scratch):
         assert math.isclose(got[i].base_score, want, rel_tol=1e-9) and got[i].train_tokens == n
         assert (got[i].n_tokens, got[i].n_known) == (len(own), sum(t in counts for t in own))
     assert got[0].bits_per_byte < 1.5 < got[202].bits_per_byte
+
+
+def test_toxicity_without_toxic_labels_rejects_nothing(spark):
+    docs = spark.createDataFrame([(1, "plain words"), (2, None), (3, ""), (None, "more words")], "doc_id bigint, text string")
+    for rows in ([], [(1, 0), (2, None)]):
+        model = toxicity_model(docs, spark.createDataFrame(rows, "doc_id bigint, toxic int"))
+        assert drop_toxic(docs, model).count() == 4
