@@ -128,13 +128,15 @@ def _run(parts: list[tuple[np.ndarray, ...]], cuts: np.ndarray) -> pa.RecordBatc
     common[0] = 0
     ranges = np.searchsorted(cuts, heads, "right")
     begins = np.flatnonzero(np.diff(ranges, prepend=-1))
-    out, done = [], spans.tobytes()
+    out = []
+    if len(spans):  # rows of their own with a scattered number, so that no range collects what is settled
+        own = int(mix(spans["row"][:1].astype(np.uint64) + spans["start"][:1].astype(np.uint64))[0] >> np.uint64(33))
+        out.append((-1 - own, 0, b"", b"", b"", b"", spans.tobytes()))
     for a, b in zip(begins, np.append(begins[1:], len(ranges)), strict=True):
         common[a] = 0
         rest = ahead[a:b][np.arange(SPAN) >= common[a:b, None]]
         out.append((int(ranges[a]), int(b - a), common[a:b].astype(np.uint8).tobytes(), rest.tobytes(),
-                    facts[a:b].tobytes(), behind[a:b].tobytes(), done))
-        done = b""  # what is settled goes along with the first range
+                    facts[a:b].tobytes(), behind[a:b].tobytes(), b""))
     types = [pa.int32(), pa.int32()] + [pa.binary()] * 5
     names = [f.split()[0] for f in _RUNS.split(", ")]
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out, strict=True), types, strict=True)], names=names)
@@ -220,7 +222,10 @@ def repeated_around(common: np.ndarray, facts: np.ndarray, behind: np.ndarray) -
 
 
 def _merged(table: pa.Table) -> pa.Table:
-    """The spans that the suffixes of one range prove, and those that came along."""
+    """The spans that the suffixes of one range prove, or those that were settled before."""
+    if table.column("range")[0].as_py() < 0:
+        spans = np.frombuffer(b"".join(table.column("spans").to_pylist()), _SPANS)
+        return pa.table({name: spans[name] for name in _SPANS.names})
     runs = [_decoded(*r) for r in zip(*(table.column(c).to_pylist() for c in ("size", "common", "rest")), strict=True)]
     facts = np.concatenate([np.frombuffer(f, _FACTS) for f in table.column("facts").to_pylist()])
     behind = np.concatenate([np.frombuffer(b, np.uint8).reshape(-1, BEFORE) for b in table.column("behind").to_pylist()])
@@ -230,14 +235,12 @@ def _merged(table: pa.Table) -> pa.Table:
     facts, behind = facts[order], behind[order]
     least, most = repeated_around(common, facts, behind)
     hit = most >= 0
-    spans = np.frombuffer(b"".join(table.column("spans").to_pylist()), _SPANS)
-    return pa.table({"row": np.append(spans["row"], facts["row"][hit]),
-                     "start": np.append(spans["start"], (facts["place"] - most)[hit]),
-                     "end": np.append(spans["end"], (facts["place"] - least + SPAN)[hit])})
+    return pa.table({"row": facts["row"][hit], "start": (facts["place"] - most)[hit],
+                     "end": (facts["place"] - least + SPAN)[hit]})
 
 
-def repeated_spans(docs: DataFrame) -> DataFrame:
-    """``(row, start, end)``: stretches of bytes to remove from stored rows of ``(row, text)``; they may overlap."""
+def suffix_runs(docs: DataFrame) -> DataFrame:
+    """The front-coded runs of stored rows of ``(row, text)``, and the spans settled in them; one task takes a ``range``."""
     counts = written(_anchor_counts(docs).filter("n > 1"), "repeats_anchors")
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     ranges = min(10_000, max(12, total // _RANGE))
@@ -267,8 +270,12 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         if held:
             yield _run(parts, cuts)
 
-    return docs.select("row", "text").mapInArrow(runs, _RUNS).groupBy("range").applyInArrow(
-        _merged, "row bigint, start bigint, end bigint")
+    return docs.select("row", "text").mapInArrow(runs, _RUNS)
+
+
+def repeated_spans(docs: DataFrame) -> DataFrame:
+    """``(row, start, end)``: stretches of bytes to remove from stored rows of ``(row, text)``; they may overlap."""
+    return suffix_runs(docs).groupBy("range").applyInArrow(_merged, "row bigint, start bigint, end bigint")
 
 
 def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

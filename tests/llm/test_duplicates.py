@@ -6,8 +6,10 @@ import hashlib
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from inscribe.llm.exact import drop_duplicates, duplicate_groups
-from inscribe.llm.repeats import SPAN, merge_runs, without_repeats
+from inscribe.llm.repeats import SPAN, merge_runs, suffix_runs, without_repeats
 from inscribe.llm.similar import keep_one_of_each, similar_groups
 
 SCHEMA = "doc_id bigint, text string, _row string, row int"  # two names that the operators use themselves
@@ -89,6 +91,14 @@ def test_repeated_passages(spark, scratch):
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got} == want
 
 
+def test_settled_spans_are_spread_over_groups(spark, scratch):
+    text = "".join(random.Random(9).choices("abcdefgh ", k=3000))
+    docs = rows(spark, [text] * 60, scratch).select(F.col("doc_id").alias("row"), "text")
+    runs = suffix_runs(docs).groupBy("range").agg(F.sum(F.length("spans")).alias("n")).filter("n > 0").collect()
+    assert len(runs) == 3  # one for each of the three parts of the input
+    assert max(r.n for r in runs) < 0.5 * sum(r.n for r in runs)
+
+
 def test_merge_of_front_coded_runs():
     rng = random.Random(1)
     runs = [sorted(bytes(rng.choices(b"ab", k=8)) for _ in range(rng.randrange(1, 30))) for _ in range(7)]
