@@ -87,8 +87,10 @@ def test_repeated_passages(spark, scratch):
             if seen[d[i:i + SPAN]] > 1:
                 gone.update(range(i, i + SPAN))
         want[k] = (len(d), len(gone), sum(i - 1 not in gone for i in gone), bytes(c for i, c in enumerate(d) if i not in gone))
-    got = without_repeats(rows(spark, texts, scratch)).collect()
-    assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got} == want
+    docs = rows(spark, texts, scratch)
+    for most in ({}, {"most": 2}, {"most": 4}):  # with small groups, frequent anchors are settled window by window
+        got = without_repeats(docs, **most).collect()
+        assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got} == want
 
 
 def test_settled_spans_are_spread_over_groups(spark, scratch):
@@ -99,6 +101,16 @@ def test_settled_spans_are_spread_over_groups(spark, scratch):
     assert max(r.n for r in runs) < 0.5 * sum(r.n for r in runs)
 
 
+def test_common_line_does_not_fill_one_group(spark, scratch):
+    rng = random.Random(10)
+    fresh = lambda n: "".join(rng.choices("abcdefgh ", k=n))
+    line = fresh(260)
+    docs = rows(spark, [fresh(300) + line + fresh(300) for _ in range(300)], scratch).select(F.col("doc_id").alias("row"), "text")
+    sizes = suffix_runs(docs, most=50).groupBy("range").agg(F.sum("size").alias("n"), F.sum(F.length("windows")).alias("bytes")).collect()
+    assert max(r.n for r in sizes) <= 100
+    assert 0 < max(r.bytes for r in sizes) < 0.1 * sum(r.bytes for r in sizes)
+
+
 def test_merge_of_front_coded_runs():
     rng = random.Random(1)
     runs = [sorted(bytes(rng.choices(b"ab", k=8)) for _ in range(rng.randrange(1, 30))) for _ in range(7)]
