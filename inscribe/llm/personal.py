@@ -76,20 +76,19 @@ _DISGUISED = re.compile(
     r"(?i)(?<![a-z0-9_%+-])[a-z0-9_%+-]++(?:(?:\.|{1})[a-z0-9_%+-]+)*(?:@|{0})[a-z0-9-]+(?:(?:\.|{1})[a-z0-9-]+)+".format(_AT, _DOT))
 _AT_SIGN, _DOT_SIGN = re.compile(f"(?i){_AT}"), re.compile(f"(?i){_DOT}")
 _DOT_IN_NUMBER = re.compile(f"(?i)(?<=[0-9])(?:{_DOT})(?=[0-9])")
-#: A text needs one of these for a disguise that the patterns know.
-_HINT = re.compile(
-    r"(?i)[^\x00-ɏ‐-‧€]|\xad|\bdot\b|[\[({<]\x20?(?:at|@|\.)\x20?[\])}>]|\x20@\x20"
-    r"|\b(?:zero|one|two|three|four|five|six|seven|eight|nine|oh)[\x20,.-]{1,2}(?:zero|one|two|three|four|five|six|seven|eight|nine|oh|[0-9])\b")
 
 
 class Rewritten:
     """A text with, for each character, the source span that it stands for."""
 
     def __init__(self, text: str):
-        self.text, self.start, self.end = text, array("q", range(len(text))), array("q", range(1, len(text) + 1))
+        self.text, self.start, self.end = text, range(len(text)), range(1, len(text) + 1)
 
     def replace(self, edits: list[tuple[int, int, str]]) -> None:
         """Apply ``(start, end, new text)`` edits, in order and without overlap."""
+        if not edits:
+            return
+        self.start, self.end = array("q", self.start), array("q", self.end)
         parts, start, end, at = [], array("q"), array("q"), 0
         for low, high, new in edits:
             parts += [self.text[at:low], new]
@@ -148,8 +147,6 @@ def _looks_disguised(match: str) -> bool:
 
 def disguised_spans(text: str) -> list[Span]:
     """Source spans of what the patterns find only after the rewrites."""
-    if not _HINT.search(text):
-        return []
     r = Rewritten(text)
     for rewrite in (_letters, _digits, _signs):
         rewrite(r)

@@ -98,7 +98,7 @@ def test_personal_data():
     cases = {"write to ann.lee@mail.example now": ["email"], "ann (at) mail (dot) example": ["email"],
              "аnn@mаil.example": ["email"], "plus four four one two three four five six seven eight": ["phone"],
              "10[.]0[.]0[.]1": ["ip"], "4111-1111 1111 1111": ["card"], "4111 1111 1111 1112": [], "999.1.1.1": [],
-             "we met at noon. dot": [], "": []}
+             "plus 44 20 7946 0958": ["phone"], "ann@mail\u2024example": ["email"], "we met at noon. dot": [], "": []}
     for text, kinds in cases.items():
         base, spans = all_spans(text)
         assert [KINDS[k] for k, _, _ in spans] == kinds and set(base) <= set(spans)
