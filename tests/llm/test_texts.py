@@ -147,6 +147,17 @@ def test_language_model_scores(spark, scratch):
     assert got[0].bits_per_byte < 1.5 < got[202].bits_per_byte
 
 
+def test_language_model_knows_the_word_before(spark, scratch):
+    rng = random.Random(11)
+    pairs = ["alphastation red", "omegastation blue"]  # the last bytes before the colours are the same
+    texts = [" ".join(rng.choices(pairs, k=20)) for _ in range(200)]
+    texts += ["alphastation red omegastation blue " * 5, "alphastation blue omegastation red " * 5]
+    path = f"{scratch}/docs"
+    spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").write.parquet(path)
+    got = {r.doc_id: r.score for r in score_texts(spark.read.parquet(path), F.col("doc_id") < 200).collect()}
+    assert got[200] > got[201] + 2
+
+
 def test_toxicity_without_toxic_labels_rejects_nothing(spark):
     docs = spark.createDataFrame([(1, "plain words"), (2, None), (3, ""), (None, "more words")], "doc_id bigint, text string")
     for rows in ([], [(1, 0), (2, None)]):
