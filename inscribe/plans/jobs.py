@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from inscribe import config, schemas
 from inscribe.plans import bronze as B
+from inscribe.plans import cover as C
 from inscribe.plans import gold as G
+from inscribe.plans import history as H
 from inscribe.plans import identity as ID
 from inscribe.plans import reports as R
 from inscribe.plans.layers import silver_from_raw, stage_from_raw
@@ -284,6 +286,46 @@ def audit_sample_claims_job(spark: SparkSession, raw_dir: str, seed: int = 7) ->
     return R.audit_sample_claims(read_feed(spark, raw_dir, "raw_claims"), seed)
 
 
+# --- cover, decisions and versions ---------------------------------------------------
+
+def claims_outside_cover_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Claims dated on a day when their policy covered nobody, to be looked at before they are paid."""
+    return C.claims_outside_cover(silver_from_raw(spark, raw_dir, AS_OF))
+
+
+def loss_ratio_by_policy_type_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Claims against the premium earned on covered days, per policy type and calendar year."""
+    return C.loss_ratio_by_policy_type(silver_from_raw(spark, raw_dir, AS_OF), AS_OF)
+
+
+def claims_by_risk_score_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Claim frequency and cost after each underwriting decision, per band of risk scores."""
+    return C.claims_by_risk_score(silver_from_raw(spark, raw_dir, AS_OF), AS_OF)
+
+
+def claim_development_triangle_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """How the known total of each claim year grows from one year's end to the next, for setting reserves."""
+    return H.claim_development_triangle(silver_from_raw(spark, raw_dir, AS_OF)["silver_claim"], AS_OF)
+
+
+def claim_reopen_report_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Claims that went from a settled or closed status back to an open one, per policy type."""
+    return H.claim_reopen_report(silver_from_raw(spark, raw_dir, AS_OF))
+
+
+def customer_history_job(spark: SparkSession, raw_dir: str, history_dir: str | None = None) -> DataFrame:
+    """Every past state of each customer, written as a table that replaces the previous one."""
+    history = H.customer_history(silver_from_raw(spark, raw_dir, AS_OF)["silver_customer"])
+    return _replaced(spark, history, history_dir, "customer_history")
+
+
+def customer_master_job(spark: SparkSession, raw_dir: str, master_dir: str | None = None) -> DataFrame:
+    """One record per person across customer ids and both profile feeds, written as a table that replaces the previous one."""
+    from inscribe.plans.master import customer_master
+    master = customer_master(silver_from_raw(spark, raw_dir, AS_OF), identity_clusters_job(spark, raw_dir))
+    return _replaced(spark, master, master_dir, "customer_master")
+
+
 # --- links and customers -----------------------------------------------------------
 
 def negative_duration_links_job(spark: SparkSession, raw_dir: str) -> DataFrame:
