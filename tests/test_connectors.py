@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from inscribe import schemas
 from inscribe.plans import exports, jobs
 from inscribe.plans.leaks import clear_identity_leak_check
+from inscribe.plans.publish import publish_gold_tables
 from inscribe.plans.refresh import Refresh, refresh_all_layers
 from inscribe.sources import files, jdbc
 
@@ -127,6 +128,42 @@ def test_refresh_publishes_gold_over_jdbc(spark, scratch, sf001):
     assert jdbc.read_jdbc(spark, url, "GOLD_SUMMARY").count() == report["gold_summary"]
 
 
+def test_resumed_refresh_ignores_tables_of_an_earlier_run(spark, scratch):
+    rows = lambda n: lambda: spark.range(n).toDF("id")
+    first = Refresh(spark, "raw", scratch)
+    for table in ("a", "b"):
+        first.stage("silver", table, rows(1))
+    second = Refresh(spark, "raw", scratch)
+    second.stage("silver", "a", rows(2))  # then it stops
+    resumed = Refresh(spark, "raw", scratch, resume=True)
+    for table in ("a", "b"):
+        resumed.stage("silver", table, rows(3))
+    assert [spark.read.parquet(f"{scratch}/silver/{t}").count() for t in ("a", "b")] == [2, 3]
+    other = Refresh(spark, "other raw", scratch, resume=True)
+    assert not other.done("silver", "a")
+
+
+def test_publishing_replaces_rows_or_keeps_the_earlier_ones(spark, scratch, odd):
+    url = jdbc.embedded_url("inscribe_test_publish")
+    gold = jobs.gold_summary_job(spark, odd, scratch)
+    twice = [publish_gold_tables({"gold_summary": gold}, url).collect() for _ in range(2)]
+    assert twice[0] == twice[1]
+    row = twice[0][0]
+    assert (row.row_count, row.customers) == (gold.count(), gold.select("customer_id").distinct().count())
+    back = jdbc.read_jdbc(spark, url, "gold_summary")
+    assert back.exceptAll(gold).count() == gold.exceptAll(back).count() == 0
+
+    # The table's own definition refuses a row, after all rows were loaded.
+    jdbc.in_transaction(spark, url, None, lambda run: run(
+        'ALTER TABLE gold_summary ADD CONSTRAINT adults CHECK ("age" < 1000 OR "age" IS NULL)'))
+    wrong = gold.withColumn("age", F.when(F.col("age") == gold.agg(F.max("age")).first()[0], 5000).otherwise(F.col("age")))
+    with pytest.raises(Exception, match="(?i)constraint"):
+        publish_gold_tables({"gold_summary": wrong}, url)
+    assert jdbc.read_jdbc(spark, url, "gold_summary").exceptAll(gold).count() == 0
+    assert jdbc.read_jdbc(spark, url, "gold_summary").count() == gold.count()
+    assert jdbc.read_jdbc(spark, url, "SYS.SYSTABLES").filter("TABLENAME LIKE '%LOAD%'").count() == 0
+
+
 def test_write_silver_reports_counts(spark, scratch, odd):
     from inscribe.plans.bronze import land_all
     from inscribe.plans.layers import write_silver
