@@ -45,3 +45,9 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def table_complete(spark: SparkSession, path: str) -> bool:
     """A Parquet/CSV table folder is complete once Spark's job commit wrote ``_SUCCESS``."""
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller itself has made during this run."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(jpath, True)
