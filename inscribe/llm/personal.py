@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 import unicodedata
 from array import array
+from bisect import bisect_left
 from collections.abc import Iterator
 from functools import cache
 
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 KINDS = ("email", "ip", "card", "phone")
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _HOST = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-_IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+_IP = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]++)(\.[0-9]++)(\.[0-9]++)")  # each run of digits is tried once
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
@@ -72,8 +73,11 @@ _WORD_OR_OTHER = re.compile(r"(?i)({})(?![a-z])[\x20,.-]*|plus\x20?|.".format("|
 _SIGN = r"\x20?[\[({{<]\x20?{0}\x20?[\])}}>]\x20?"
 _AT = _SIGN.format("(?:at|@)") + r"|\x20at\x20|\x20@\x20"
 _DOT = _SIGN.format(r"(?:dot|\.)") + r"|\x20dot\x20"
-_DISGUISED = re.compile(
-    r"(?i)(?<![a-z0-9_%+-])[a-z0-9_%+-]++(?:(?:\.|{1})[a-z0-9_%+-]+)*(?:@|{0})[a-z0-9-]+(?:(?:\.|{1})[a-z0-9-]+)+".format(_AT, _DOT))
+_ANY_AT = re.compile(f"(?i)@|{_AT}")
+_PART = re.compile(r"(?i)[a-z0-9_%+-]*")
+_DOMAIN = re.compile(rf"(?i)[a-z0-9-]+(?:(?:\.|{_DOT})[a-z0-9-]+)+")
+#: The name before a sign, read backwards in the reversed text.
+_NAME = re.compile(r"(?i)[a-z0-9_%+-]++(?:(?:\.|\x20?[\])}>]\x20?(?:tod|\.)\x20?[\[({<]\x20?|\x20tod\x20)[a-z0-9_%+-]++)*")
 _AT_SIGN, _DOT_SIGN = re.compile(f"(?i){_AT}"), re.compile(f"(?i){_DOT}")
 _DOT_IN_NUMBER = re.compile(f"(?i)(?<=[0-9])(?:{_DOT})(?=[0-9])")
 
@@ -129,14 +133,27 @@ def _digits(r: Rewritten) -> None:
     r.replace(edits)
 
 
+def _disguised(text: str) -> Iterator[tuple[int, int]]:
+    """Addresses with plain or disguised signs, from each at-sign outwards, which takes linear time on any text."""
+    mirror, size, at, free = text[::-1], len(text), 0, 0
+    while sign := _ANY_AT.search(text, at):
+        at = sign.start() + 1
+        name = _NAME.match(mirror, size - sign.start(), size - free) if sign.start() > free else None
+        domain = _DOMAIN.match(text, sign.end()) if name else None
+        if domain:
+            yield size - name.end(), domain.end()
+            at, free = domain.end(), _PART.match(text, domain.end()).end()
+
+
 def _signs(r: Rewritten) -> None:
     r.replace([(*m.span(), ".") for m in _DOT_IN_NUMBER.finditer(r.text)])
     edits = []
-    for m in _DISGUISED.finditer(r.text):
-        if "@" in m[0] and " " not in m[0] or not _looks_disguised(m[0]):
+    for span in _disguised(r.text):
+        match = r.text[slice(*span)]
+        if "@" in match and " " not in match or not _looks_disguised(match):
             continue
-        edits += sorted([(*x.span(), "@") for x in _AT_SIGN.finditer(r.text, *m.span())]
-                        + [(*x.span(), ".") for x in _DOT_SIGN.finditer(r.text, *m.span())])
+        edits += sorted([(*x.span(), "@") for x in _AT_SIGN.finditer(r.text, *span)]
+                        + [(*x.span(), ".") for x in _DOT_SIGN.finditer(r.text, *span)])
     r.replace(edits)
 
 
@@ -158,8 +175,13 @@ def disguised_spans(text: str) -> list[Span]:
 def all_spans(text: str) -> tuple[list[Span], list[Span]]:
     """The plain spans, and these with every disguised one that overlaps none of its kind; both sorted."""
     base = sorted(plain_spans(text))
-    more = [s for s in disguised_spans(text) if not any(k == s[0] and a < s[2] and s[1] < b for k, a, b in base)]
-    return base, sorted(base + more)
+
+    def is_new(span: Span) -> bool:
+        """Spans of a kind don't overlap, so only the last one that starts before this one's end can touch it."""
+        before = bisect_left(base, (span[0], span[2])) - 1
+        return before < 0 or base[before][0] != span[0] or base[before][2] <= span[1]
+
+    return base, sorted(base + [s for s in disguised_spans(text) if is_new(s)])
 
 
 def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -158,6 +158,8 @@ class _Reader:
     def _end_block(self) -> None:
         if not self.record["open"]:
             self._emit(True)
+        elif self.record["size"] >= CHUNK:  # the next segment begins with a new chunk
+            self._emit(False)
 
     def _emit(self, last: bool) -> None:
         r = self.record

@@ -6,6 +6,8 @@ import hashlib
 import math
 import os
 import random
+import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -42,6 +44,16 @@ def test_archives_return_every_payload(spark, scratch):
     assert len([c for c in chunks if c.record_id == "<urn:x-record:9>"]) > 2
 
 
+def test_archives_return_payloads_over_several_segments(spark, scratch):
+    payloads = ["b" * (SEGMENT + SEGMENT // 2), "x" * (SEGMENT - 1) + "é" * 9, "y" * 2 * SEGMENT, "z\n" * SEGMENT]
+    rows = spark.createDataFrame([(i, None, p) for i, p in enumerate(payloads)], "key bigint, uri string, payload string")
+    rows.write.parquet(f"{scratch}/pages")
+    write_archives(spark.read.parquet(f"{scratch}/pages"), f"{scratch}/warc")
+    found = read_archives(spark, f"{scratch}/warc", keep_data=False).filter("last").collect()
+    assert {(r.record_id, r.bytes_so_far, r.sha256_so_far) for r in found} == {
+        (f"<urn:x-record:{i}>", len(p.encode()), hashlib.sha256(p.encode()).hexdigest()) for i, p in enumerate(payloads)}
+
+
 @pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="needs the tokenizer files")
 def test_packing_returns_every_token(spark):
     import numpy as np
@@ -93,6 +105,33 @@ def test_fingerprints_find_shared_runs(spark):
         assert [p.position for p in r.x] == sorted({p.position for p in r.x})
 
 
+#: The base patterns as they are defined, with the checks that a match must pass.
+PATTERNS = {
+    "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+    "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(p) <= 255 for p in m.split("."))),
+    "card": (r"[0-9]([\x20-]?[0-9])+", lambda m: 16 <= len(d := [int(c) for c in m if c.isdigit()]) <= 19 and sum(
+        d[-1::-2]) % 10 == -sum(sum(divmod(2 * x, 10)) for x in d[-2::-2]) % 10),
+    "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 8 <= sum(c.isdigit() for c in m) <= 15),
+}
+
+
+def test_plain_spans_equal_the_patterns():
+    rng = random.Random(6)
+    for letters in ("01.@a-", "0189 -+", "+12()3. -", "a.@b%_-", "0.1 "):
+        for _ in range(4000):
+            text = "".join(rng.choices(letters, k=rng.randrange(40)))
+            expected = [(i, *m.span()) for i, k in enumerate(KINDS) for m in re.finditer(PATTERNS[k][0], text)
+                        if PATTERNS[k][1](m[0])]
+            assert sorted(plain_spans(text)) == expected, text
+
+
+def test_long_odd_texts_take_seconds():
+    began = time.process_time()
+    for part in ("7", "a.", "a dot ", "1.", "a@b.c ", "x at y ", "one ", "+1 (", "4 4", " (at) ", "a@", "127.0.0.1 "):
+        all_spans(part * (600_000 // len(part)))
+    assert time.process_time() - began < 90
+
+
 def test_personal_data():
     # All of this data is made up for the test.
     cases = {"write to ann.lee@mail.example now": ["email"], "ann (at) mail (dot) example": ["email"],
