@@ -27,7 +27,7 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from inscribe.llm.store import hash_filter, passes, written
+from inscribe.llm.store import discard, hash_filter, passes, written
 from inscribe.llm.texts import Words, mix, slices, words
 from inscribe.operators.graph import linked_components
 
@@ -162,8 +162,9 @@ def _may_link(percent: int) -> Column:
 
 
 def _links(lists: DataFrame, compare: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
-    """Enough similar pairs ``(a, b)`` to connect all nodes that similar pairs connect."""
+    """Enough similar pairs ``(a, b)`` to connect all nodes that similar pairs connect; discards ``lists``."""
     found, compared, pivots = None, None, 1
+    stored = [lists]
     lists = lists.withColumn("component", F.col("node"))
     while True:
         first = Window.partitionBy("gram").orderBy("node")
@@ -175,7 +176,7 @@ def _links(lists: DataFrame, compare: Callable[[DataFrame], DataFrame], percent:
         if compared is not None:
             pairs = pairs.join(compared, ["a", "b"], "left_anti")
         pairs = written(pairs, "similar_pairs")
-        links = written(compare(pairs), "similar_links")
+        links = compare(pairs)
         found = links if found is None else found.unionByName(links)
         compared = pairs if compared is None else compared.unionByName(pairs)
         components = linked_components(found).withColumnRenamed("component", "now")
@@ -185,7 +186,10 @@ def _links(lists: DataFrame, compare: Callable[[DataFrame], DataFrame], percent:
         open_lists = rest.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter(
             "low < high").select("gram")
         lists = written(rest.join(open_lists, "gram", "left_semi"), "similar_lists")
+        discard(rest, *stored)
+        stored = [lists]
         if lists.isEmpty():
+            discard(lists)
             return found
         pivots *= 8
 
@@ -201,12 +205,15 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", n:
     row with a NULL key can connect others but never names a component.
     """
     docs = docs.select(F.col(key).cast("bigint").alias("key"), F.col(text).alias("text"))
-    rows = written(_described(docs, n, percent, _gram_counts(docs, n)), "similar_texts")
-    nodes = written(rows.filter("size > 0").dropDuplicates(["signature"]).select(
+    texts = written(_described(docs, n, percent, _gram_counts(docs, n)), "similar_texts")
+    sets = written(texts.filter("size > 0").dropDuplicates(["signature"]).select(
         F.monotonically_increasing_id().alias("node"), "signature", "size", "spread0", "spread1", "rare"), "similar_nodes")
-    grams = nodes.select("node", F.posexplode("rare").alias("place", "gram"))
+    grams = sets.select("node", F.posexplode("rare").alias("place", "gram"))
     shared = grams.groupBy("gram").agg(F.count("*").alias("n")).filter("n > 1").select("gram")
-    lists = written(grams.join(shared, "gram").join(nodes.drop("signature", "rare"), "node"), "similar_lists")
+    lists = written(grams.join(shared, "gram").join(sets.drop("signature", "rare"), "node"), "similar_lists")
+    rows = written(texts.select("key", "size", "signature"), "similar_rows")
+    nodes = written(sets.select("node", "signature"), "similar_signatures")
+    discard(texts, sets)  # with the n-grams, which only the lists need
 
     def compare(pairs: DataFrame) -> DataFrame:
         some = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
@@ -214,7 +221,10 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", n:
             "node", "signature", F.conv(F.substring(F.hex("signature"), 1, 16), 16, -10).cast("bigint").alias("hash")),
             "similar_candidates")
         sets = _sets(docs, n, hash_filter(near, "hash", _FILTER_BITS)).join(near, "signature").dropDuplicates(["node"])
-        return _similar(pairs, written(sets.select("node", "grams"), "similar_sets"), percent)
+        sets = written(sets.select("node", "grams"), "similar_sets")
+        links = written(_similar(pairs, sets, percent), "similar_links")
+        discard(near, sets)
+        return links
 
     components = linked_components(_links(lists, compare, percent))
     texts = rows.filter("size > 0").groupBy("signature").agg(F.min("key").alias("key"))

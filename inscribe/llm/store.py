@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 import numpy as np
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from inscribe.session import run_folder
+from inscribe.session import remove_folder, run_folder
+
+_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def written(df: DataFrame, job: str) -> DataFrame:
@@ -18,7 +22,15 @@ def written(df: DataFrame, job: str) -> DataFrame:
     """
     path = run_folder(df.sparkSession, job)
     df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _FOLDERS[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete tables that :func:`written` returned, once nothing will read them again."""
+    for table in tables:
+        remove_folder(table.sparkSession, _FOLDERS.pop(table))
 
 
 def hash_filter(df: DataFrame, column: str, bits: int) -> Broadcast:

@@ -21,14 +21,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from inscribe.llm.texts import Words, hashed, row_of_word, slices, words
 
 SLOTS = 1 << 18
 SAMPLE = 3000  # labelled texts to learn from at most, a quarter of them toxic
-LONGEST = 20_000  # characters of a text to learn from
+CHARACTERS = 16_000_000  # of all texts to learn from at most, a quarter in toxic ones
 _LETTERS = np.zeros(256, bool)
 _LETTERS[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
 _HEADS = (4, 5, 6, 8)  # bytes
@@ -141,13 +141,23 @@ def learn(texts: list[str], toxic: list[bool], steps: int = 25) -> Model:
     return Model(weights.astype(np.float32), moves, fit)
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE) -> DataFrame:
-    """``(text, toxic, turn)`` of at most ``rows`` labelled texts, up to a quarter toxic, the first by their keys' hashes."""
-    known = docs.join(labels.filter("toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic")), "doc_id")
-    known = known.filter(F.length("text") <= LONGEST).select("text", "toxic", F.xxhash64("doc_id").alias("turn"))
-    clean, toxic = (known.filter(F.col("toxic") == label).orderBy("turn", "text").limit(most)
+def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE, characters: int = CHARACTERS) -> DataFrame:
+    """``(text, toxic, turn)`` of at most ``rows`` labelled texts with at most ``characters`` in all, up to a quarter toxic.
+
+    The sample is chosen by key and length, the first by their keys' hashes that
+    fit; only its own texts are moved.  Of rows with one key the smallest text
+    counts, and a key with both labels is toxic.
+    """
+    labelled = labels.filter("toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    lengths = docs.filter("text IS NOT NULL").groupBy("doc_id").agg(F.max(F.length("text")).alias("length"))
+    known = labelled.join(lengths.filter(F.col("length") <= characters // 4), "doc_id").withColumn("turn", F.xxhash64("doc_id"))
+    clean, toxic = (known.filter(F.col("toxic") == label).orderBy("turn", "doc_id").limit(most)
                     for label, most in ((0, rows * 3 // 4), (1, rows // 4)))
-    return clean.unionByName(toxic)
+    so_far = F.sum("length").over(Window.partitionBy("toxic").orderBy("turn", "doc_id"))  # over the sample's rows alone
+    share = F.when(F.col("toxic") == 1, characters // 4).otherwise(characters * 3 // 4)
+    chosen = clean.unionByName(toxic).withColumn("so_far", so_far).filter(F.col("so_far") <= share)
+    return docs.join(F.broadcast(chosen.select("doc_id", "toxic", "turn")), "doc_id").groupBy("doc_id", "toxic", "turn").agg(
+        F.min("text").alias("text")).select("text", "toxic", "turn")
 
 
 def score_texts(docs: DataFrame, model: Model, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -160,7 +170,7 @@ def score_texts(docs: DataFrame, model: Model, key: str = "doc_id", text: str =
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in slices(batch, 1, 2 << 20):
+            for rows in slices(batch, 1, 1 << 20):
                 w = words(rows.column(1), _LETTERS)
                 p, scores = _scored(w, shared.value)
                 yield pa.RecordBatch.from_arrays(
@@ -233,13 +243,17 @@ def toxicity_report(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, model: Model, text: str = "text", least: float = 0.5) -> DataFrame:
-    """The rows of ``docs``, all columns unchanged, whose text scores below ``least``."""
-    shared, place = docs.sparkSession.sparkContext.broadcast(model), docs.columns.index(text)
+    """The rows of ``docs``, all columns unchanged, whose text scores below ``least``.
 
-    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in slices(batch, place, 2 << 20):
-                w = words(rows.column(place), _LETTERS)
-                yield rows.filter(pa.array(_scored(w, shared.value)[1] < least))
+    NULL, empty and blank texts have no toxic word and stay, long texts are read
+    whole, and repeated rows are judged alike.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        batch = pa.RecordBatch.from_arrays([texts], names=["text"])
+        found = [_scored(words(rows.column(0), _LETTERS), shared.value)[1] for rows in slices(batch, 0, 1 << 20)]
+        return pa.array(np.concatenate(found) if found else np.zeros(0))
 
-    return docs.mapInArrow(clean, docs.schema)
+    return docs.filter(score(F.col(text)) < least)

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import math
 import os
 import random
 import re
 import time
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from inscribe.llm.context_mixing import score_texts
 from inscribe.llm.mixture import mix_sources, source_targets
 from inscribe.llm.packing import pack
 from inscribe.llm.personal import KINDS, all_spans, plain_spans
-from inscribe.llm.toxic_spans import drop_toxic, learn, toxicity_model
+from inscribe.llm.toxic_spans import drop_toxic, labelled_sample, learn, marginals, toxicity_model
 from inscribe.llm.toxic_spans import score_texts as toxicity
 from inscribe.llm.warc import SEGMENT, read_archives, write_archives
 from inscribe.llm.winnow import GRAM, WINDOW, likeness, with_fingerprint
@@ -202,3 +204,26 @@ def test_toxicity_without_toxic_labels_rejects_nothing(spark):
     for rows in ([], [(1, 0), (2, None)]):
         model = toxicity_model(docs, spark.createDataFrame(rows, "doc_id bigint, toxic int"))
         assert drop_toxic(docs, model).count() == 4
+
+
+def test_marginals_equal_enumeration():
+    rng = np.random.default_rng(7)
+    scores, moves, first = rng.normal(size=9) * 2, rng.normal(size=(2, 2)), np.array([0, 4, 5])
+    expected = []
+    for low, high in ((0, 4), (4, 5), (5, 9)):
+        weights = {}
+        for tags in itertools.product((0, 1), repeat=high - low):
+            weights[tags] = math.exp(sum(s for s, t in zip(scores[low:high], tags, strict=True) if t)
+                                     + sum(moves[a, b] for a, b in itertools.pairwise(tags)))
+        expected += [sum(w for t, w in weights.items() if t[i]) / sum(weights.values()) for i in range(high - low)]
+    assert np.allclose(marginals(scores, first, moves)[0], expected, atol=1e-5)
+
+
+def test_long_labelled_texts_are_learned_from(spark):
+    docs = spark.createDataFrame([(i, "word " * (9000 if i == 3 else 2) + str(i)) for i in range(9)] + [(3, "copy"), (10, None)],
+                                 "doc_id bigint, text string")
+    labels = spark.createDataFrame([(i, int(i % 4 == 3)) for i in range(12)] + [(None, 1), (2, None)], "doc_id bigint, toxic int")
+    sample = labelled_sample(docs, labels, characters=400_000).collect()
+    assert sorted(r.toxic for r in sample) == [0] * 7 + [1] * 2
+    assert len(labelled_sample(docs, labels, characters=1_000).collect()) == 8
+    assert len(labelled_sample(docs, labels, rows=4).collect()) == 4
