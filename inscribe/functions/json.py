@@ -30,10 +30,23 @@ def json_valid_object(data: "Column | str") -> Column:
     return F.coalesce(d.rlike(r"^\s*\{") & alone & closed, F.lit(False))
 
 
+#: An object or array that holds no other one; text in quotes is passed over whole.
+_INNERMOST = r'[{\[](?:[^{}\[\]"]++|"(?:[^"\\]++|\\.)*+")*+[}\]]'
+_DEPTH = 5  # levels of nesting below the document that number texts are told apart in
+
+
+def _top_level(text: Column) -> Column:
+    """The document's own fields: nested objects and arrays become null, the innermost first."""
+    fields = F.regexp_replace(text, r"^\s*\{|\}\s*$", "")
+    for _ in range(_DEPTH):
+        fields = F.regexp_replace(fields, _INNERMOST, "null")
+    return fields
+
+
 def _field_value(doc: Column, text: Column, field: str) -> Column:
     parsed = doc.getField(field)
-    numbers = F.regexp_extract_all(text, F.lit('"' + re.escape(field) + r'"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
-    # A nested object may have a field of that name too: take the text that reads as the parsed number.
+    numbers = F.regexp_extract_all(_top_level(text), F.lit('"' + re.escape(field) + r'"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
+    # A repeated field may have several: take the text that reads as the parsed number.
     written = F.get(F.filter(numbers, lambda n: n.try_cast("double") == parsed.try_cast("double")), F.lit(0))
     rendered_decimal = parsed.rlike(r"^-?[0-9]+(\.[0-9]+)?E-?[0-9]+$|^-?[0-9]+\.[0-9]+$")
     return F.when(rendered_decimal, F.coalesce(written, parsed)).otherwise(parsed)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from inscribe import config
 from inscribe.plans import silver as S
 from inscribe.plans.gold import _reduce_latest
-from inscribe.session import run_folder
+from inscribe.session import remove_folder, run_folder
 from inscribe.sources.feeds import read_bronze_of
 
 COMPARED = ["name", "dob", "age", "door_no", "street", "city", "state", "country", "credit_score", "risk_profile",
@@ -46,9 +47,10 @@ def upsert_state(before: DataFrame, after: DataFrame) -> DataFrame:
 def customer_change_capture(spark: SparkSession, raw_dir: str, split: _dt.datetime, state_dir: str) -> DataFrame:
     """Split the customer feed at ``split`` into an earlier and a later load, classify and upsert.
 
-    Rows without an arrival time belong to neither load.  The earlier load's
-    state is written to ``state_dir/current``; the merged state replaces it at
-    ``state_dir/merged``.
+    Rows without an arrival time belong to neither load.  ``state_dir/current``
+    first holds the earlier load's state and in the end the merged one; the changes
+    are kept in ``state_dir/changes``.  The merged state is complete in a folder of
+    its own before it replaces the table.
     """
     raw = read_bronze_of(spark, raw_dir, "raw_customers").filter(F.col("received_at").isNotNull())
     split_ts = F.lit(config.as_timestamp(split))
@@ -56,8 +58,13 @@ def customer_change_capture(spark: SparkSession, raw_dir: str, split: _dt.dateti
     state_b = current_state(S.silver_customer(raw.filter(F.col("received_at") >= split_ts)))
     state_a.write.mode("overwrite").parquet(f"{state_dir}/current")
     a_written = spark.read.schema(state_a.schema).parquet(f"{state_dir}/current")
-    upsert_state(a_written, state_b).write.mode("overwrite").parquet(f"{state_dir}/merged")
-    return classify_changes(a_written, state_b)
+    changes = classify_changes(a_written, state_b)
+    changes.write.mode("overwrite").parquet(f"{state_dir}/changes")
+    merged = f"{state_dir}/merged_{uuid.uuid4().hex}"
+    upsert_state(a_written, state_b).write.parquet(merged)
+    spark.read.schema(state_a.schema).parquet(merged).write.mode("overwrite").parquet(f"{state_dir}/current")
+    remove_folder(spark, merged)
+    return spark.read.schema(changes.schema).parquet(f"{state_dir}/changes")
 
 
 LOAD_SPLIT = _dt.datetime(2026, 1, 1, tzinfo=_dt.timezone.utc)

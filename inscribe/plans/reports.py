@@ -585,16 +585,16 @@ def claim_settlement_lag(silver: Frames, accuracy: int = 10_000) -> DataFrame:
     Only real claim ids are followed across their re-sent versions: per claim
     id, the claim date is its earliest non-NULL date and the settlement the
     earliest source date of a version whose trimmed, lower-cased status is
-    settled or closed; the policy is that version's.  Claims are reduced per
+    settled or closed; the policy is that version's, the smallest of several.  Claims are reduced per
     id before the join with policies, so a claim costs one row in the shuffle.
     """
     claims = silver["silver_claim"].filter(~F.col("claim_id_generated"))
     status = F.lower(F.trim("status"))
+    closed = F.when(status.isin(*FINAL_CLAIM_STATUSES) & F.col("src_transaction_date").isNotNull(),
+                    F.struct(F.col("src_transaction_date").alias("day"), "policy_id"))
     per_claim = claims.groupBy("claim_id").agg(
-        F.min("date").alias("claim_date"),
-        F.min(F.when(status.isin(*FINAL_CLAIM_STATUSES), F.col("src_transaction_date"))).alias("settled_on"),
-        F.min_by("policy_id", F.when(status.isin(*FINAL_CLAIM_STATUSES), F.col("src_transaction_date"))).alias(
-            "policy_id"),
+        F.min("date").alias("claim_date"), F.min(closed).alias("closed"),
+    ).select("claim_id", "claim_date", F.col("closed.day").alias("settled_on"), F.col("closed.policy_id").alias("policy_id")
     ).filter(F.col("claim_date").isNotNull() & F.col("settled_on").isNotNull())
     types = latest_policies(silver).select("policy_id", "policy_type")
     lagged = per_claim.join(types, "policy_id", "left").withColumn(

@@ -47,8 +47,9 @@ def test_change_capture(spark, scratch):
     got = {r["customer_id"]: r["change_type"] for r in
            customer_change_capture(spark, scratch, dt.datetime(2026, 1, 1, tzinfo=UTC), f"{scratch}/state").collect()}
     assert got == {"C1": "unchanged", "C2": "changed", "C3": "new"}
-    merged = {r["customer_id"]: r["city"] for r in spark.read.parquet(f"{scratch}/state/merged").collect()}
+    merged = {r["customer_id"]: r["city"] for r in spark.read.parquet(f"{scratch}/state/current").collect()}
     assert merged == {"C1": "Pune", "C2": "Delhi", "C3": "Goa", "C4": "Kochi"}
+    assert sorted(os.listdir(f"{scratch}/state")) == ["changes", "current"]
 
 
 def test_fuzzy_matches(spark, scratch):

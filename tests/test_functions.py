@@ -137,10 +137,11 @@ def test_final_line_break_is_no_number(spark):
 
 def test_json_text_after_the_object_and_nested_fields(spark):
     # made-up documents: text after the object, then a nested field named like a top-level one
-    docs = ['{"age": 1} x}', '{"age": 1}, {}', '{"age": 1}, "x": {}', '{"age": 1}], [{}', '{"a": {"age": 1.50}, "age": 2.50}']
+    docs = ['{"age": 1} x}', '{"age": 1}, {}', '{"age": 1}, "x": {}', '{"age": 1}], [{}', '{"a": {"age": 1.50}, "age": 2.50}',
+            '{"a": {"age": 2.50, "b": [{"age": 2.50}]}, "age": 2.5}', '{"a": "{[", "age": 2.50}']
     df = spark.createDataFrame([(d,) for d in docs], "data string")
     rows = df.select(X.json_valid_object("data"), X.json_text_fields(F.col("data"), ["age"])["age"]).collect()
-    assert [tuple(r) for r in rows] == [(False, None)] * 4 + [(True, "2.50")]
+    assert [tuple(r) for r in rows] == [(False, None)] * 4 + [(True, "2.50"), (True, "2.5"), (True, "2.50")]
 
 
 def test_identity_fields_are_starred_out(spark):
