@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from inscribe.session import remove_folder, run_folder
 
+_TIDY = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
@@ -19,10 +20,17 @@ def written(df: DataFrame, job: str) -> DataFrame:
 
     Later passes read the same rows in the same files, a lost executor costs no
     recomputation, and Spark knows the size, so it broadcasts only small tables.
+    The shuffle files of the write are of no further use and go at its end; a job
+    of many steps would otherwise keep those of all steps on disk.
     """
-    path = run_folder(df.sparkSession, job)
-    df.write.option("compression", "zstd").parquet(path)
-    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path, before = run_folder(spark, job), spark.conf.get(_TIDY)
+    spark.conf.set(_TIDY, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(_TIDY, before)
+    table = spark.read.schema(df.schema).parquet(path)
     _FOLDERS[table] = path
     return table
 
