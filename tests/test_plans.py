@@ -17,6 +17,8 @@ PLAIN = [
     "monthly_claims_job", "late_arrival_report_job", "feed_coverage_job", "approx_claim_amount_quantiles_job",
     "approx_distinct_customers_by_policy_type_job", "claim_amount_outliers_job", "premium_by_policy_type_job",
     "primary_key_violations_job", "conform_raw_customers_job", "mask_keep_ends_identity_job",
+    "claims_outside_cover_job", "loss_ratio_by_policy_type_job", "claims_by_risk_score_job",
+    "claim_development_triangle_job", "claim_reopen_report_job",
 ]
 
 FORBIDDEN = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython",
