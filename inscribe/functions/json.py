@@ -45,7 +45,7 @@ def _top_level(text: Column) -> Column:
 
 def _field_value(doc: Column, text: Column, field: str) -> Column:
     parsed = doc.getField(field)
-    numbers = F.regexp_extract_all(_top_level(text), F.lit('"' + re.escape(field) + r'"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
+    numbers = F.regexp_extract_all(text, F.lit('"' + re.escape(field) + r'"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
     # A repeated field may have several: take the text that reads as the parsed number.
     written = F.get(F.filter(numbers, lambda n: n.try_cast("double") == parsed.try_cast("double")), F.lit(0))
     rendered_decimal = parsed.rlike(r"^-?[0-9]+(\.[0-9]+)?E-?[0-9]+$|^-?[0-9]+\.[0-9]+$")
@@ -62,7 +62,7 @@ def json_text_fields(data: "Column | str", fields: list[str]) -> dict[str, Colum
     schema = T.StructType([T.StructField(f, T.StringType(), True) for f in fields])
     doc = F.from_json(d, schema)
     valid = json_valid_object(d)
-    return {f: F.when(valid, _field_value(doc, d, f)) for f in fields}
+    return {f: F.when(valid, _field_value(doc, _top_level(d), f)) for f in fields}
 
 
 def parse_json_fields(df: DataFrame, fields: list[str], data_col: str = "data", keep: list[str] | None = None,
@@ -71,8 +71,10 @@ def parse_json_fields(df: DataFrame, fields: list[str], data_col: str = "data",
     keep = [c for c in (keep if keep is not None else df.columns) if c != data_col]
     schema = T.StructType([T.StructField(f, T.StringType(), True) for f in fields])
     staged = df.select(*keep, F.col(data_col).alias("_json"), F.from_json(F.col(data_col), schema).alias("_doc"))
-    staged = staged.withColumn("_valid", json_valid_object(F.col("_json")))
-    cols = [F.when(F.col("_valid"), _field_value(F.col("_doc"), F.col("_json"), f)).alias(f) for f in fields]
+    staged = staged.withColumns({
+        "_valid": json_valid_object(F.col("_json")),
+        "_own": F.when(F.col("_json").rlike(r"\{[^{\[]*[{\[]"), _top_level(F.col("_json"))).otherwise(F.col("_json"))})
+    cols = [F.when(F.col("_valid"), _field_value(F.col("_doc"), F.col("_own"), f)).alias(f) for f in fields]
     if valid_col:
         cols.append(F.col("_valid").alias(valid_col))
     return staged.select(*keep, *cols)
