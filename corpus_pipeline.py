@@ -17,8 +17,8 @@ from inscribe.llm.exact import drop_duplicates
 from inscribe.llm.mixture import mix_sources
 from inscribe.llm.packing import pack
 from inscribe.llm.similar import keep_one_of_each
-from inscribe.llm.store import written
 from inscribe.llm.toxic_spans import drop_toxic, toxicity_model
+from inscribe.sources.stored import written
 
 
 def without_toxic_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -7,8 +7,9 @@ smallest of them.  Distances shrink geometrically, so the number of rounds
 grows with the logarithm of the longest chain and there is no limit on it.
 Minimums combine map-side and the joins are inner joins that adaptive execution
 can split, so a node with very many links is no single task's work.  Each
-round's links are checkpointed to the cluster checkpoint folder, which keeps
-the lineage one round deep and lets a lost executor be replaced.
+round's links are written to the folder that the cluster shares, which keeps
+the lineage one round deep and lets a lost executor be replaced; the links of
+the round before are then deleted, so the disk never holds more than two rounds.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from inscribe.session import shared_root
+from inscribe.sources.stored import discard, written
 
 
 def connected_components(edges: DataFrame, node: str = "node", key: str = "key") -> DataFrame:
@@ -25,9 +26,8 @@ def connected_components(edges: DataFrame, node: str = "node", key: str = "key")
     ``edges`` holds ``(node, key)`` pairs; nodes without a key are absent.
     ``component`` is the smallest node of the component.
     """
-    shared_root(edges.sparkSession)
-    e = edges.select(F.col(node).alias("n"), F.col(key).alias("k")).filter(
-        F.col("n").isNotNull() & F.col("k").isNotNull()).distinct().checkpoint(eager=True)
+    e = written(edges.select(F.col(node).alias("n"), F.col(key).alias("k")).filter(
+        F.col("n").isNotNull() & F.col("k").isNotNull()).distinct(), "component_keys")
     links = e.join(e.groupBy("k").agg(F.min("n").alias("first")), "k").select("n", "first")
     components = linked_components(links, "n", "first")
     return (
@@ -42,13 +42,13 @@ def linked_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame
     ``component`` is the smallest node that can be reached.  Pairs of a node
     with itself and pairs with a NULL are ignored.
     """
-    shared_root(links.sparkSession)
-    stars = links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).filter(
-        F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col("u") > F.col("v"))).distinct().checkpoint(eager=True)
+    stars = written(links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).filter(
+        F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col("u") > F.col("v"))).distinct(), "component_links")
     before = None
     while (state := _state(stars)) != before:
-        before = state
-        stars = _small_star(_large_star(stars)).checkpoint(eager=True)
+        before, last = state, stars
+        stars = written(_small_star(_large_star(last)), "component_links")
+        discard(last)
     roots = stars.select("v").distinct()
     return stars.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(
         roots.select(F.col("v").alias("node"), F.col("v").alias("component")))
