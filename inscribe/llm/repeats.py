@@ -31,8 +31,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inscribe.llm.store import hash_filter, passes, written
+from inscribe.llm.bitmaps import hash_filter, passes
 from inscribe.llm.texts import byte_codes, column_bytes, mix, powers, slices
+from inscribe.sources.stored import written
 
 SPAN, GRAM = 200, 32
 BEFORE = SPAN - GRAM  # the most bytes of a window that lie before its anchor

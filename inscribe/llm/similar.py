@@ -27,9 +27,10 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from inscribe.llm.store import discard, hash_filter, passes, written
+from inscribe.llm.bitmaps import hash_filter, passes
 from inscribe.llm.texts import Words, mix, slices, words
 from inscribe.operators.graph import linked_components
+from inscribe.sources.stored import discard, written
 
 CELLS = 1 << 22  # counters of n-gram frequency
 _PART = 1 << 16  # counters in one row
