@@ -15,7 +15,7 @@ from inscribe.plans.gold import _reduce_latest, summary_inputs
 Silver = Mapping[str, DataFrame]
 
 
-def _last_day(as_of) -> _dt.date:
+def last_day(as_of) -> _dt.date:
     """The last whole day before the run."""
     return config.as_timestamp(as_of).date() - _dt.timedelta(days=1)
 
@@ -45,6 +45,20 @@ def claims_outside_cover(silver: Silver) -> DataFrame:
         "claim_id", "policy_id", "date", "claim_amount", reason.alias("reason"), "days_outside")
 
 
+def losses_claimed_twice(silver: Silver) -> DataFrame:
+    """Losses that several claims ask for: the same policy, date and amount under different claim ids.
+
+    Only the latest version of a claim counts, and none that was rejected.  A claim
+    without an id is one of its own, so one that is sent again without its id shows.
+    """
+    rejected = F.upper(F.regexp_replace("status", r"^\s+|\s+$", "")) == "REJECTED"
+    return current_claims(silver["silver_claim"]).filter(~F.coalesce(rejected, F.lit(False))).filter(
+        F.col("policy_id").isNotNull() & F.col("date").isNotNull() & (F.col("claim_amount") > 0)).groupBy(
+        F.trim("policy_id").alias("policy_id"), "date", "claim_amount").agg(
+        F.count(F.lit(1)).alias("claims"), F.count_if("claim_id_generated").alias("claims_without_id"),
+    ).filter("claims > 1").withColumn("excess_amount", F.col("claim_amount") * (F.col("claims") - 1))
+
+
 def loss_ratio_by_policy_type(silver: Silver, as_of=config.DEFAULT_AS_OF) -> DataFrame:
     """Claims against the premium earned on covered days, per policy type and calendar year.
 
@@ -53,7 +67,7 @@ def loss_ratio_by_policy_type(silver: Silver, as_of=config.DEFAULT_AS_OF) -> Dat
     counts, and none that was rejected.  Cover and claims are summed per policy and
     year before they meet the policies.
     """
-    last = F.lit(_last_day(as_of))
+    last = F.lit(last_day(as_of))
     policies = summary_inputs(silver)["policies"].select("policy_id", "policy_type", "premium")
     periods = merged_periods(silver["silver_relation"], "policy_id", "start_date", "end_date").filter(
         F.col("start") <= last).withColumn("end", F.least("end", last))
@@ -79,7 +93,7 @@ def claims_by_risk_score(silver: Silver, as_of=config.DEFAULT_AS_OF, band: int =
     counts.  A policy's decisions are one row, and its claims are summed per day
     before they look up the decision of that day.
     """
-    last = F.lit(_last_day(as_of))
+    last = F.lit(last_day(as_of))
     decided = silver["silver_underwriting"].filter(F.col("src_transaction_date") <= last).groupBy(
         "policy_id", F.col("src_transaction_date").alias("start")).agg(F.max("risk_score").alias("score"))
     following = F.lead("start").over(Window.partitionBy("policy_id").orderBy("start"))

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from inscribe import config, schemas
+from inscribe.plans import book
 from inscribe.plans import bronze as B
 from inscribe.plans import cover as C
 from inscribe.plans import gold as G
@@ -455,3 +456,24 @@ def claim_settlement_lag_job(spark: SparkSession, raw_dir: str) -> DataFrame:
 def underwriting_score_drift_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Monthly risk-score distribution and approval share of underwriting decisions."""
     return R.underwriting_score_drift(silver_from_raw(spark, raw_dir, AS_OF))
+
+
+def losses_claimed_twice_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Losses that several claims ask for, and what paying all of them would cost too much."""
+    return C.losses_claimed_twice(silver_from_raw(spark, raw_dir, AS_OF))
+
+
+def policy_movement_by_month_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Policies in force, begun and ended per policy type and month, with the premium they carry."""
+    return book.policy_movement_by_month(silver_from_raw(spark, raw_dir, AS_OF), AS_OF)
+
+
+def peak_exposure_by_city_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The day on which most insured money was at risk at once, per city."""
+    return book.peak_exposure_by_city(silver_from_raw(spark, raw_dir, AS_OF), AS_OF)
+
+
+def policies_missing_from_gold_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Policies that the gold summary leaves out, with the reason."""
+    feeds = _feeds(spark, raw_dir, ["raw_policies", "raw_customers", "raw_customer_policy_relation"])
+    return book.policies_missing_from_gold(feeds, silver_from_raw(spark, raw_dir, AS_OF))

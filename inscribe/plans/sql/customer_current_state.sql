@@ -1,35 +1,8 @@
 -- Latest silver customer record per customer id and the number of versions merged.
-WITH parsed AS (
-    SELECT customer_id,
-           array_to_string(list_transform(string_split(lower(trim(name)), ' '), lambda w: upper(left(w, 1)) || substr(w, 2)), ' ') AS name,
-           dob, age, door_no, street,
-           array_to_string(list_transform(string_split(lower(trim(city)), ' '), lambda w: upper(left(w, 1)) || substr(w, 2)), ' ') AS city,
-           array_to_string(list_transform(string_split(lower(trim(state)), ' '), lambda w: upper(left(w, 1)) || substr(w, 2)), ' ') AS state,
-           array_to_string(list_transform(string_split(lower(trim(country)), ' '), lambda w: upper(left(w, 1)) || substr(w, 2)), ' ') AS country,
-           credit_score, risk_profile, claims_history,
-           CASE WHEN regexp_full_match(src_transaction_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
-                THEN CAST(try_strptime(src_transaction_date, '%Y-%m-%d') AS DATE)
-                WHEN regexp_full_match(src_transaction_date, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
-                THEN CAST(try_strptime(src_transaction_date, '%Y-%m-%d %H:%M:%S') AS DATE) END AS src_transaction_date,
-           received_at,
-           sha256(concat_ws('||', customer_id, name, dob, dl_number, aadhaar_number)) AS record_hash_id,
-           sha256(aadhaar_number) AS masked_aadhaar, sha256(dl_number) AS masked_dl,
-           CASE WHEN regexp_full_match(trim(age), '[+-]?[0-9]+(\.[0-9]*)?')
-                THEN TRY_CAST(regexp_extract(trim(age), '^([+-]?[0-9]+)', 1) AS INTEGER) END AS age_i
-    FROM raw_customers
-), silver AS (
-    SELECT * FROM parsed
-    WHERE src_transaction_date >= DATE '2020-01-01' AND customer_id IS NOT NULL AND name IS NOT NULL AND dob IS NOT NULL
-      AND credit_score IS NOT NULL AND risk_profile IS NOT NULL AND age_i > 0
-), ranked AS (
-    SELECT *, count(*) OVER (PARTITION BY customer_id) AS versions,
-           row_number() OVER (PARTITION BY customer_id ORDER BY src_transaction_date DESC NULLS LAST,
-               name ASC NULLS LAST, dob ASC NULLS LAST, age ASC NULLS LAST, door_no ASC NULLS LAST,
-               street ASC NULLS LAST, city ASC NULLS LAST, state ASC NULLS LAST, country ASC NULLS LAST,
-               credit_score ASC NULLS LAST, risk_profile ASC NULLS LAST, claims_history ASC NULLS LAST,
-               received_at ASC NULLS LAST, record_hash_id ASC NULLS LAST, masked_aadhaar ASC NULLS LAST,
-               masked_dl ASC NULLS LAST) AS rn
-    FROM silver
+WITH
+-- with current_customer
+reported AS (
+    SELECT customer_id, name, city, state, country, credit_score, risk_profile, src_transaction_date, versions
+    FROM current_customer
 )
-SELECT customer_id, name, city, state, country, credit_score, risk_profile, src_transaction_date, versions
-FROM ranked WHERE rn = 1
+SELECT * FROM reported
