@@ -5,19 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from inscribe import schemas
+from inscribe.sources.feeds import feed_path
 
 
 def feed_stream(spark: SparkSession, folder: str, feed: str, pattern: str | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """A raw feed as a stream of the Parquet files in ``folder`` named like ``pattern``.
+    """A raw feed as a stream of Parquet files; new ones are picked up as they arrive.
 
-    The default pattern is the feed's own file name; new files matching it
-    are picked up as they arrive.
+    With a ``pattern`` these are the files in ``folder`` named like it.  Without
+    one it is the feed's own table, a single file or a folder of files.
     """
-    reader = spark.readStream.schema(schemas.feed_schema(feed)).option("pathGlobFilter", pattern or f"{feed}.parquet")
+    reader = spark.readStream.schema(schemas.feed_schema(feed))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    if pattern:
+        return reader.option("pathGlobFilter", pattern).parquet(folder)
+    return reader.parquet(feed_path(folder, f"{{{feed}}}"))  # Spark streams a single file only by a path with a choice
 
 
 def run_to_end(writer, path: str | None = None):

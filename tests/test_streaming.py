@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from inscribe import schemas
 from inscribe.plans import jobs
 from inscribe.plans.layers import silver_from_raw
 from inscribe.streaming.claims import (
@@ -114,3 +115,18 @@ def test_gold_summary_stream_incremental(spark, scratch, odd, source):
     want = gold_summary(silver_from_raw(spark, odd)).select(*got.columns)
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0
+
+
+def as_folder(raw_dir, feed, dest):
+    """The feed's table as a folder of several files."""
+    os.makedirs(os.path.join(dest, f"{feed}.parquet"))
+    arrive(split_feed(raw_dir, feed, os.path.join(dest, f"{feed}.parquet")), PARTS)
+
+
+def test_claim_alerts_from_a_folder_of_files(spark, scratch, odd):
+    for feed in schemas.ALL_FEEDS:
+        as_folder(odd, feed, scratch)
+    want = {(r.customer_id, r.claim_count) for r in jobs.high_claim_customers_job(spark, odd).collect()}
+    assert want
+    assert {(r.customer_id, r.claim_count) for r in jobs.stream_claim_alerts_job(spark, scratch).collect()} == want
+    assert jobs.stream_land_claims_job(spark, scratch).count() == jobs.stream_land_claims_job(spark, odd).count() > 0
