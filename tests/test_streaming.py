@@ -130,3 +130,10 @@ def test_claim_alerts_from_a_folder_of_files(spark, scratch, odd):
     assert want
     assert {(r.customer_id, r.claim_count) for r in jobs.stream_claim_alerts_job(spark, scratch).collect()} == want
     assert jobs.stream_land_claims_job(spark, scratch).count() == jobs.stream_land_claims_job(spark, odd).count() > 0
+
+
+def test_null_monitor_from_a_folder_of_files(spark, scratch, odd):
+    as_folder(odd, "raw_customers", scratch)
+    want = {tuple(r) for r in jobs.stream_customer_null_monitor_job(spark, odd).collect()}
+    assert want
+    assert {tuple(r) for r in jobs.stream_customer_null_monitor_job(spark, scratch).collect()} == want
