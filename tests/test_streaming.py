@@ -137,3 +137,10 @@ def test_null_monitor_from_a_folder_of_files(spark, scratch, odd):
     want = {tuple(r) for r in jobs.stream_customer_null_monitor_job(spark, odd).collect()}
     assert want
     assert {tuple(r) for r in jobs.stream_customer_null_monitor_job(spark, scratch).collect()} == want
+
+
+def test_relation_stream_from_a_folder_of_files(spark, scratch, odd):
+    as_folder(odd, "raw_customer_policy_relation", scratch)
+    want = {tuple(r) for r in jobs.stream_silver_relation_job(spark, odd).collect()}
+    assert want
+    assert {tuple(r) for r in jobs.stream_silver_relation_job(spark, scratch).collect()} == want
