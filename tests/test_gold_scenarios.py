@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from inscribe import schemas
+from inscribe.plans import gold
 from inscribe.plans.gold import gold_detail, gold_summary
 
 D = dt.date
@@ -98,3 +101,23 @@ def test_repairs_in_summary_only(spark):
     assert d["age"] == "-1" and d["credit_score"] == 640 and d["claims_history"] == 3
     assert (g["credit_score"], g["age"], g["claims_history"]) == (650, 0, 0)
     assert (g["ds_credit_score"], g["ds_claims_history"]) == (640, 3)
+
+
+def test_claims_of_a_large_policy_are_dealt_to_several_tasks(spark):
+    """All of them and each customer without a link are there once."""
+    claims = spark.range(400).selectExpr("'P1' AS link_policy_id", "concat('C', id) AS claim_id")
+    linked = spark.createDataFrame([("A", "P1"), ("B", "P1"), ("C", "P2"), ("D", None)], "customer_id string, link_policy_id string")
+    silver_claims = claims.withColumnRenamed("link_policy_id", "policy_id")
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        rows = gold._attach_claims(linked, claims, {"silver_claim": silver_claims}, per_slice=20).select(
+            "customer_id", "claim_id", F.spark_partition_id().alias("task")).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    want = {(c, f"C{i}") for c in "AB" for i in range(400)} | {("C", None), ("D", None)}
+    assert len(rows) == len(want) and {(r.customer_id, r.claim_id) for r in rows} == want
+    assert len({r.task for r in rows if r.customer_id == "A"}) > 2
