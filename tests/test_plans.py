@@ -56,3 +56,19 @@ def test_filter_and_columns_reach_the_scan(spark, sf001):
 def test_ordered_dedup_limits_before_the_shuffle(spark, sf001):
     plan = plan_of(silver_from_raw(spark, sf001)["silver_relation"])
     assert "WindowGroupLimit" in plan
+
+
+def test_identity_links_and_name_matches_start_from_written_rows(spark, sf001, monkeypatch):
+    """Joins with the union of the feeds would parse these again, and read all of them in a few tasks."""
+    class Seen(Exception):
+        pass
+
+    def look(links, *args, **kwargs):
+        raise Seen(plan_of(links))
+
+    monkeypatch.setattr("inscribe.operators.graph.connected_components", look)
+    monkeypatch.setattr("inscribe.plans.matching.linked_components", look)
+    for job in (jobs.identity_clusters_job, jobs.fuzzy_customer_matches_job):
+        with pytest.raises(Seen) as plan:
+            job(spark, sf001)
+        assert "raw_customers" not in str(plan.value) and "from_json" not in str(plan.value)
