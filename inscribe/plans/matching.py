@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 
 from inscribe.functions.json import parse_json_fields
 from inscribe.functions.parse import parse_date
-from inscribe.operators.graph import connected_components
+from inscribe.operators.graph import linked_components
+from inscribe.sources.stored import written
 
 # Accented Latin letters folded to their base letter.
 FOLDS = [
@@ -62,30 +63,26 @@ def fuzzy_customer_matches(feeds: Mapping[str, DataFrame], max_edits: int = 1) -
     ``match_group`` is the smallest id of the group; ``shared_address`` is
     true when the id shares a normalised address with another id of its group.
     """
-    recs = _records(feeds).withColumn("node", F.concat(F.col("dob").cast("string"), F.lit("|"), F.col("name_key")))
-    nodes = recs.select("node", "dob", "name_key").distinct()
+    recs = written(_records(feeds), "matching_records")  # read several times below, parsed once
+    # A name with its birth date stands for all records that have both; its smallest id represents it.
+    nodes = recs.groupBy("dob", "name_key").agg(F.min("customer_id").alias("rep"))
     n = F.length("name_key")
     variants = nodes.select(
-        "node", "dob", "name_key",
+        "rep", "dob", "name_key",
         F.explode(F.array_union(
             F.array(F.col("name_key")),
             F.transform(F.sequence(F.lit(1), n), lambda i: F.concat(F.substring("name_key", 1, i - 1),
                                                                       F.substring("name_key", i + 1, n))))).alias("variant"))
-    a, b = variants.alias("a"), variants.alias("b")
+    # The written names are small on disk, their variants are not: they are never sent whole to every task.
+    a, b = variants.alias("a"), variants.hint("merge").alias("b")
     pairs = (
         a.join(b, (F.col("a.dob") == F.col("b.dob")) & (F.col("a.variant") == F.col("b.variant"))
-               & (F.col("a.node") < F.col("b.node")))
-        .select(F.col("a.node").alias("u"), F.col("b.node").alias("v"),
-                F.levenshtein(F.col("a.name_key"), F.col("b.name_key")).alias("edits"))
-        .filter(F.col("edits") <= max_edits).select("u", "v").distinct()
+               & (F.when(F.col("a.name_key") < F.col("b.name_key"),  # most rows meet only themselves: not compared
+                         F.levenshtein(F.col("a.name_key"), F.col("b.name_key"))) <= max_edits))
+        .select(F.col("a.rep").alias("a"), F.col("b.rep").alias("b"))
     )
-    reps = recs.groupBy("node").agg(F.min("customer_id").alias("rep"))
-    pair_edges = pairs.join(reps.withColumnRenamed("node", "u"), "u").select(
-        F.col("rep").alias("customer_id"), F.concat(F.lit("P:"), "u", F.lit("~"), "v").alias("key")).unionByName(
-        pairs.join(reps.withColumnRenamed("node", "v"), "v").select(
-            F.col("rep").alias("customer_id"), F.concat(F.lit("P:"), "u", F.lit("~"), "v").alias("key")))
-    member_edges = recs.select("customer_id", F.concat(F.lit("N:"), "node").alias("key")).distinct()
-    comp = connected_components(member_edges.unionByName(pair_edges), node="customer_id", key="key")
+    members = recs.join(nodes, ["dob", "name_key"]).select(F.col("customer_id").alias("a"), F.col("rep").alias("b"))
+    comp = linked_components(members.unionByName(pairs)).withColumnRenamed("node", "customer_id")
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
     addr = recs.select("customer_id", "address").distinct().join(comp, "customer_id")
     shared = addr.groupBy("component", "address").agg(F.countDistinct("customer_id").alias("_ids")).filter(
