@@ -7,8 +7,9 @@ word so far, and the word so far with the word before.  Their counts come from
 the whole training part of the corpus and live in one hashed table of fixed
 size.  A mixer adds up the predictors' log-odds with weights that depend on how
 many of the longer contexts have been seen before; a last table refines the
-mixed odds.  Weights and refinement are learned online, bit by bit of a bounded
-sample, with the sample's own counts taken out.
+mixed odds.  Weights and refinement are learned online from every training text,
+with the text's own counts taken out: each task learns from its share of the
+texts, and the average over all texts is what counts.
 
 Beside it stands a plain word model.  The counts of the most frequent words
 travel to every task; occurrences of all other words are joined with theirs.
@@ -27,14 +28,13 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inscribe.llm.texts import Words, byte_codes, mix, powers, slices, words
+from inscribe.llm.texts import Words, byte_codes, column_bytes, mix, powers, slices, words
 from inscribe.sources.stored import written
 
 CONTEXTS = 5
 _BITS = 20
 CELLS = CONTEXTS << _BITS  # a part of the table for each kind of context
 FREQUENT = 400_000  # words whose counts every task gets
-SAMPLE, LONGEST = 300, 20_000  # texts, and characters of one, that the mixer learns from
 _BACK = (2, 4, 6)  # bytes
 _SLICE = 64 << 10
 _PART = 1 << 16
@@ -152,39 +152,94 @@ def _mixed(odds: np.ndarray, known: np.ndarray, mixer: Mixer) -> tuple[np.ndarra
     return x, (x + below + (flat[low + 1] - below) * part) / 2
 
 
-def learn_mixer(texts: list[str], code: Code, zeros: np.ndarray, ones: np.ndarray) -> Mixer:
-    """Online steps over small groups of bits, in text order; each text's own counts are taken out meanwhile.
+def first_mixer() -> Mixer:
+    """Equal weights and no refinement, before anything is learned."""
+    return Mixer(np.full((CONTEXTS + 1, CONTEXTS), 0.3), np.tile(np.arange(_BINS + 1) - _BINS / 2.0, (CONTEXTS + 1, 1)))
 
-    The result is the average over all texts, which no single odd text can sway.
+
+def _stretches(texts: Iterator[pa.Array]) -> Iterator[tuple[bool, np.ndarray, np.ndarray]]:
+    """``(begins, bytes, contexts)`` of the texts one by one, long ones in several stretches."""
+    for text in texts:
+        out, _, contexts = stream(words(text))
+        for low in range(0, len(out), _SLICE):
+            yield low == 0, out[low:low + _SLICE], contexts[:, low:low + _SLICE]
+
+
+def learn_mixer(texts: Iterator[pa.Array], code: Code, zeros: np.ndarray, ones: np.ndarray) -> tuple[Mixer, int]:
+    """The mixer after online steps over groups of bits, in text order, and the number of texts.
+
+    ``texts`` are Arrow columns of one row.  Each stretch's own counts are taken
+    out meanwhile.  The result is the average over all texts, which no single odd
+    text can sway.  The groups grow with the number of texts seen.
     """
-    mixer = Mixer(np.full((CONTEXTS + 1, CONTEXTS), 0.3), np.tile(np.arange(_BINS + 1) - _BINS / 2.0, (CONTEXTS + 1, 1)))
-    mean = Mixer(*map(np.copy, mixer))
-    for turn, text in enumerate(texts, 1):
-        out, _, contexts = stream(words(pa.array([text], pa.large_string())))
+    mean, turn = first_mixer(), 0
+    mixer = Mixer(*(part.astype(np.float32) for part in mean))
+    for begins, out, contexts in _stretches(texts):
+        turn += begins
         at, bits, cells = (np.concatenate(x, axis=-1) for x in zip(*_forks(out, contexts, code), strict=True))
         order = np.argsort(at, kind="stable")
-        bits, cells = bits[order].astype(np.float32), cells[:, order]
-        sides = (zeros, cells[:, bits == 0]), (ones, cells[:, bits == 1])
+        bits, cells = bits[order].astype(np.float32), cells.astype(np.intp).take(order, axis=1)
+        sides = (zeros, cells.compress(bits == 0, axis=1).ravel()), (ones, cells.compress(bits == 1, axis=1).ravel())
         for counts, own in sides:
             np.subtract.at(counts, own, np.float32(1))
-        for low in range(0, len(bits), 256):
-            b, c = bits[low:low + 256], cells[:, low:low + 256]
-            n0, n1 = np.maximum(zeros[c], 0), np.maximum(ones[c], 0)
+        size = min(256 * (1 + turn // 64), 4096)
+        for low in range(0, len(bits), size):
+            b, c = bits[low:low + size], cells[:, low:low + size]
+            n0, n1 = np.maximum(zeros.take(c), 0), np.maximum(ones.take(c), 0)
             odds, known = _odds(n0, n1), (n0 + n1 > 0).sum(axis=0)
             x, refined = _mixed(odds, known, mixer)
             wrong = b - 1 / (1 + np.exp(-x))
-            step = np.zeros_like(mixer.weights)
-            np.add.at(step, known, (wrong * odds).T)
-            np.add(mixer.weights, 0.002 * step, out=mixer.weights)
+            rate = np.float32(256 / size)  # a larger group takes a step of the same length
+            by_known = np.zeros((len(b), CONTEXTS + 1), np.float32)
+            by_known[np.arange(len(b)), known] = wrong
+            np.add(mixer.weights, np.float32(0.002) * rate * (odds @ by_known).T, out=mixer.weights)
             bins, part = _bins(x)
-            wrong = 0.02 * (b - 1 / (1 + np.exp(-refined)))
-            np.add.at(mixer.refined, (known, bins), wrong * (1 - part))
-            np.add.at(mixer.refined, (known, bins + 1), wrong * part)
+            wrong = np.float32(0.02) * rate * (b - 1 / (1 + np.exp(-refined)))
+            bins = bins + known * (_BINS + 1)
+            moved = np.bincount(bins, wrong * (1 - part), mean.refined.size) + np.bincount(bins + 1, wrong * part, mean.refined.size)
+            np.add(mixer.refined, moved.reshape(mean.refined.shape).astype(np.float32), out=mixer.refined)
         for counts, own in sides:
             np.add.at(counts, own, np.float32(1))
         for average, now in zip(mean, mixer, strict=True):
             average += (now - average) / turn
-    return mean
+    return mean, turn
+
+
+def _learned_mixer(docs: DataFrame, code: Code, zeros: np.ndarray, ones: np.ndarray) -> Mixer:
+    """The average of the mixers that the tasks learn, each from all of its texts."""
+    shared = docs.sparkSession.sparkContext.broadcast((code, zeros, ones))
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        code, zeros, ones = shared.value
+        texts = (batch.column(0).slice(i, 1) for batch in batches for i in range(batch.num_rows))
+        mixer, n = learn_mixer(texts, code, zeros.copy(), ones.copy())
+        values = np.concatenate([part.ravel() for part in mixer])
+        yield pa.RecordBatch.from_arrays([pa.array(range(len(values)), pa.int32()), pa.array(values * n), pa.array(np.full(len(values), n))],
+                                         names=["place", "total", "texts"])
+
+    learned = docs.select("text").mapInArrow(learn, "place int, total double, texts bigint").groupBy("place").agg(
+        F.sum("total").alias("total"), F.sum("texts").alias("texts")).filter("texts > 0").orderBy("place").collect()
+    mixer = first_mixer()
+    if not learned:
+        return mixer
+    weights, refined = np.split(np.array([r.total / r.texts for r in learned]), [mixer.weights.size])
+    return Mixer(weights.reshape(mixer.weights.shape), refined.reshape(mixer.refined.shape))
+
+
+def _byte_counts(docs: DataFrame) -> np.ndarray:
+    """How often each byte occurs in the lower-cased texts."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n = np.bincount(column_bytes(batch.column(0))[0], minlength=256)
+            n[97:123] += n[65:91]
+            n[65:91] = 0
+            yield pa.RecordBatch.from_arrays([pa.array(range(256), pa.int32()), pa.array(n)], names=["byte", "n"])
+
+    total = np.zeros(256, np.int64)
+    for r in docs.select("text").mapInArrow(count, "byte int, n bigint").groupBy("byte").agg(F.sum("n").alias("n")).collect():
+        total[r.byte] = r.n
+    return total
 
 
 def _bit_counts(docs: DataFrame, code: Code) -> tuple[np.ndarray, np.ndarray]:
@@ -242,11 +297,9 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
     spark = docs.sparkSession
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), training.alias("training"))
     train = rows.filter("training")
-    sample = [r.text or "" for r in train.filter(F.length("text") <= LONGEST).orderBy(
-        F.xxhash64("key", "text"), "text").limit(SAMPLE).select("text").collect()]
-    code = byte_code(np.bincount(np.frombuffer("".join(sample).lower().encode(), np.uint8), minlength=256))
+    code = byte_code(_byte_counts(train))
     zeros, ones = _bit_counts(train, code)
-    mixer = learn_mixer(sample, code, zeros, ones)
+    mixer = _learned_mixer(train, code, zeros, ones)
     table = _odds(zeros, ones)
     counts = written(word_counts(train), "word_counts")
     size = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()

@@ -14,7 +14,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from inscribe.llm.context_mixing import score_texts
+from inscribe.llm.context_mixing import (
+    _bit_counts, _byte_counts, _learned_mixer, byte_code, first_mixer, score_texts,
+)
 from inscribe.llm.mixture import mix_sources, source_targets
 from inscribe.llm.packing import pack
 from inscribe.llm.personal import KINDS, all_spans, plain_spans
@@ -227,3 +229,18 @@ def test_long_labelled_texts_are_learned_from(spark):
     assert sorted(r.toxic for r in sample) == [0] * 7 + [1] * 2
     assert len(labelled_sample(docs, labels, characters=1_000).collect()) == 8
     assert len(labelled_sample(docs, labels, rows=4).collect()) == 4
+
+
+def test_language_model_learns_from_long_texts(spark, scratch):
+    rng = random.Random(5)
+    pairs = ["alphastation red", "omegastation blue"]
+    texts = [" ".join(rng.choices(pairs, k=2000)) for _ in range(12)]  # each over 20,000 characters
+    path = f"{scratch}/docs"
+    spark.createDataFrame([*enumerate(texts), (12, " ".join(rng.choices(pairs, k=20)))], "doc_id bigint, text string").write.parquet(path)
+    docs = spark.read.parquet(path).select(F.col("doc_id"), "text")
+    train = docs.filter("doc_id < 12")
+    code = byte_code(_byte_counts(train))
+    learned = _learned_mixer(train, code, *_bit_counts(train, code))
+    assert np.abs(learned.weights - first_mixer().weights).max() > 0.05
+    assert code.length[ord("a")] < code.length[ord("z")]
+    assert {r.doc_id: r.bits_per_byte for r in score_texts(docs, F.col("doc_id") < 12).collect()}[12] < 0.3
