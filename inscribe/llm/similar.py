@@ -79,9 +79,11 @@ def _gram_counts(docs: DataFrame, n: int) -> Broadcast:
     rows = docs.select("text").mapInArrow(count, "part int, task bigint, counts binary")
     for keys in (["part", "task"], ["part"]):  # in two steps, so that no task gets one row from every other task
         rows = rows.groupBy(*keys).applyInArrow(add, rows.schema)
+    rows = written(rows, "gram_counts")  # so that the tasks' counters do not stay on disk
     total = np.zeros((CELLS // _PART, _PART), np.uint32)
     for r in rows.collect():
         total[r.part] = np.frombuffer(zlib.decompress(r.counts), np.uint32)
+    discard(rows)
     return docs.sparkSession.sparkContext.broadcast(total.ravel())
 
 
@@ -221,7 +223,8 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", n:
         near = written(nodes.join(some, "node").select(
             "node", "signature", F.conv(F.substring(F.hex("signature"), 1, 16), 16, -10).cast("bigint").alias("hash")),
             "similar_candidates")
-        sets = _sets(docs, n, hash_filter(near, "hash", _FILTER_BITS)).join(near, "signature").dropDuplicates(["node"])
+        # copies go before the join, which then finds the sets where they are
+        sets = _sets(docs, n, hash_filter(near, "hash", _FILTER_BITS)).dropDuplicates(["signature"]).join(near, "signature")
         sets = written(sets.select("node", "grams"), "similar_sets")
         links = written(_similar(pairs, sets, percent), "similar_links")
         discard(near, sets)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from inscribe.llm.exact import drop_duplicates, duplicate_groups
 from inscribe.llm.repeats import SPAN, merge_runs, suffix_runs, without_repeats
-from inscribe.llm.similar import keep_one_of_each, similar_groups
+from inscribe.llm.similar import _gram_counts, keep_one_of_each, similar_groups
 
 SCHEMA = "doc_id bigint, text string, _row string, row int"  # two names that the operators use themselves
 
@@ -120,3 +120,12 @@ def test_merge_of_front_coded_runs():
     keys = [runs[r][i] for r, i, _ in merged]
     assert keys == sorted(k for run in runs for k in run)
     assert [c for *_, c in merged][1:] == [common(a, b) for a, b in zip(keys, keys[1:])]
+
+
+def test_counters_of_similar_texts_do_not_stay_on_disk(spark, scratch):
+    docs = rows(spark, [f"word {i} and word {i + 1}" for i in range(50)], scratch)
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffled = lambda: {f for f in disk.getAllFiles().mkString("|").split("|") if "/shuffle_" in f}
+    before = shuffled()
+    assert _gram_counts(docs, 3).value.sum() == 50 * 3
+    assert shuffled() <= before
