@@ -19,8 +19,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 _BLOCK = 1 << 20
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
 _BASE = 0x9E3779B97F4A7C15
 
 
@@ -91,7 +91,7 @@ def hashed(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     They are polynomials, taken from running sums in blocks that bound the memory.
     """
     out, at = np.empty(len(start), np.uint64), 0
-    codes = byte_codes()[_LOWER]
+    codes = byte_codes()[LOWER]
     while at < len(start):
         low = start[at]
         upto = max(at + 1, int(np.searchsorted(end, low + _BLOCK, "right")))

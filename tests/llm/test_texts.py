@@ -11,15 +11,17 @@ import re
 import time
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from inscribe.llm.context_mixing import (
-    _bit_counts, _byte_counts, _learned_mixer, byte_code, first_mixer, score_texts,
+    _bit_counts, _byte_counts, _learned_mixer, byte_code, first_mixer, score_texts, stream, word_pairs,
 )
 from inscribe.llm.mixture import mix_sources, source_targets
 from inscribe.llm.packing import pack
 from inscribe.llm.personal import KINDS, all_spans, plain_spans
+from inscribe.llm.texts import words
 from inscribe.llm.toxic_spans import drop_toxic, labelled_sample, learn, marginals, toxicity_model
 from inscribe.llm.toxic_spans import score_texts as toxicity
 from inscribe.llm.warc import SEGMENT, read_archives, write_archives
@@ -244,3 +246,16 @@ def test_language_model_learns_from_long_texts(spark, scratch):
     assert np.abs(learned.weights - first_mixer().weights).max() > 0.05
     assert code.length[ord("a")] < code.length[ord("z")]
     assert {r.doc_id: r.bits_per_byte for r in score_texts(docs, F.col("doc_id") < 12).collect()}[12] < 0.3
+
+
+def test_language_model_works_out_repeated_words_once(spark):
+    texts = ["Red  cat sat", None, "red cat\tsat", "sat red cat sat red cat", ""] * 200
+    w = words(pa.array(texts))
+    pairs = word_pairs(w)
+    assert sum(len(out) for _, _, out, _ in stream(w.data, pairs)) < 60
+    assert pairs.n.sum() == len(pairs.of) == 200 * (3 + 1 + 3 + 6 + 1)
+    assert sorted(pairs.n.tolist()) == [200, 200, 200, 400, 400, 400, 400, 600]
+    docs = [spark.createDataFrame([(t,) for t in texts], "text string").repartition(n) for n in (1, 3)]
+    code = byte_code(_byte_counts(docs[0]))
+    one, many = (_learned_mixer(d, code, *_bit_counts(d, code)) for d in docs)
+    assert np.abs(one.weights - many.weights).max() < 0.3
