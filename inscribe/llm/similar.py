@@ -35,6 +35,7 @@ from inscribe.sources.stored import discard, written
 CELLS = 1 << 22  # counters of n-gram frequency
 _PART = 1 << 16  # counters in one row
 _FILTER_BITS = 1 << 24
+_SLICE = 1 << 20  # bytes of text that a task takes apart at once
 _FACTOR = np.uint64(0x9FB21C651E98DF25)
 
 
@@ -62,7 +63,7 @@ def _gram_counts(docs: DataFrame, n: int) -> Broadcast:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(CELLS, np.uint32)
         for batch in batches:
-            for rows in slices(batch, 0):
+            for rows in slices(batch, 0, _SLICE):
                 for grams in shingle_sets(words(rows.column(0)), n):
                     np.add.at(total, (grams % np.uint64(CELLS)).astype(np.int64), np.uint32(1))
         parts = [zlib.compress(p, 1) for p in total.reshape(-1, _PART)]  # a small task fills few counters
@@ -100,7 +101,7 @@ def _described(docs: DataFrame, n: int, percent: int, counts: Broadcast) -> Data
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in slices(batch, 1):
+            for rows in slices(batch, 1, _SLICE):
                 out = []
                 for grams in shingle_sets(words(rows.column(1)), n):
                     size = len(grams)
@@ -124,7 +125,7 @@ def _sets(docs: DataFrame, n: int, wanted: Broadcast) -> DataFrame:
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in slices(batch, 0):
+            for rows in slices(batch, 0, _SLICE):
                 held = [g for g in shingle_sets(words(rows.column(0)), n) if len(g)]
                 names = [_signature(g) for g in held]
                 keys = np.array([int.from_bytes(s[:8], "big", signed=True) for s in names], np.int64)

@@ -113,8 +113,3 @@ def slices(batch: pa.RecordBatch, column: int, most: int = 8 << 20) -> Iterator[
         upto = max(at + 1, int(np.searchsorted(offsets, offsets[at] + most, "right")) - 1)
         yield batch.slice(at, upto - at)
         at = upto
-
-
-def row_of_word(w: Words) -> np.ndarray:
-    """The row number of each word."""
-    return np.repeat(np.arange(len(w.first) - 1), np.diff(w.first))

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from inscribe.llm.texts import Words, hashed, row_of_word, slices, words
+from inscribe.llm.texts import Words, hashed, slices, words
 
 SLOTS = 1 << 18
 SAMPLE = 3000  # labelled texts to learn from at most, a quarter of them toxic
@@ -77,70 +77,114 @@ def marginals(scores: np.ndarray, first: np.ndarray, moves: np.ndarray) -> tuple
     return odds / (1 + odds), ahead, behind
 
 
-def _word_labels(slots: np.ndarray, row: np.ndarray, rows_toxic: np.ndarray) -> np.ndarray:
-    """Words of toxic texts with a telling feature.
+class Part(NamedTuple):
+    """Some of the texts to learn from: the features of their words, where each text begins, and which are toxic."""
+
+    slots: np.ndarray
+    first: np.ndarray
+    toxic: np.ndarray
+
+    def row(self) -> np.ndarray:
+        """The text of each word."""
+        return np.repeat(np.arange(len(self.toxic)), np.diff(self.first))
+
+    def begins(self) -> np.ndarray:
+        """The first word of each text that has words."""
+        return self.first[:-1][np.diff(self.first) > 0]
+
+
+def _parts(texts: list[str], toxic: list[bool]) -> Iterator[Part]:
+    batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.large_string()), pa.array(toxic, pa.bool_())], names=["text", "toxic"])
+    for rows in slices(batch, 0, 1 << 20):
+        w = words(rows.column(0), _LETTERS)
+        yield Part(features(w), w.first, rows.column(1).to_numpy(zero_copy_only=False))
+
+
+def _word_labels(parts: list[Part]) -> list[np.ndarray]:
+    """For each part its words of toxic texts with a telling feature, as 1.
 
     These are the few features that explain the toxic texts: again and again
     the one that occurs in most texts not yet explained, out of those that are
     much more frequent in toxic texts.  Words that merely repeat in copies of a
     toxic text are not needed and stay clean.
     """
-    seen = np.unique(np.concatenate([np.unique(row.astype(np.int64) * SLOTS + side) for side in slots]))
-    texts, feature = seen // SLOTS, seen % SLOTS
-    bad, clean = rows_toxic.sum(), max(1, (~rows_toxic).sum())
-    in_clean = np.bincount(feature[~rows_toxic[texts]], minlength=SLOTS)
-    in_toxic = np.bincount(feature[rows_toxic[texts]], minlength=SLOTS)
+    in_clean, in_toxic, held, before = np.zeros(SLOTS, np.int64), np.zeros(SLOTS, np.int64), [], 0
+    for part in parts:
+        row = part.row() * SLOTS
+        seen = np.unique(np.concatenate([np.unique(row + side) for side in part.slots]))
+        bad = part.toxic[seen // SLOTS]
+        in_clean += np.bincount(seen[~bad] % SLOTS, minlength=SLOTS)
+        in_toxic += np.bincount(seen[bad] % SLOTS, minlength=SLOTS)
+        held.append(seen[bad] + before * SLOTS)
+        before += len(part.toxic)
+    left = np.concatenate([part.toxic for part in parts])
+    bad, clean = left.sum(), max(1, (~left).sum())
     telling = (in_toxic / bad > 8 * (in_clean + 1) / clean) & (in_toxic >= max(3, bad / 50))
-    left, chosen = rows_toxic.copy(), np.zeros(SLOTS, bool)
+    seen = np.concatenate(held)
+    seen = seen[telling[seen % SLOTS]]
+    texts, feature, chosen = seen // SLOTS, seen % SLOTS, np.zeros(SLOTS, bool)
     while True:
-        gain = np.bincount(feature[left[texts]], minlength=SLOTS) * telling
+        gain = np.bincount(feature[left[texts]], minlength=SLOTS)
         best = int(gain.argmax())
         if gain[best] < 2:
-            return rows_toxic[row] & chosen[slots].any(axis=0)
+            return [(part.toxic[part.row()] & chosen[part.slots].any(axis=0)).astype(float) for part in parts]
         chosen[best] = True
         left[texts[feature == best]] = False
 
 
-def _text_features(p: np.ndarray, w: Words) -> np.ndarray:
+def _text_features(p: np.ndarray, first: np.ndarray) -> np.ndarray:
     """A row for each text: expected toxic words, absolute and per word, on a log scale."""
     sums = np.concatenate([[0], np.cumsum(p)])
-    expected, n = sums[w.first[1:]] - sums[w.first[:-1]], np.diff(w.first)
+    expected, n = sums[first[1:]] - sums[first[:-1]], np.diff(first)
     return np.stack([np.ones(len(n)), np.log(expected + 0.05), np.log(expected / np.maximum(n, 1) + 1e-3)], axis=1)
 
 
 def learn(texts: list[str], toxic: list[bool], steps: int = 25) -> Model:
-    """Fit the field on word labels, then the score on text labels."""
-    w = words(pa.array(texts, pa.large_string()), _LETTERS)
-    slots, row, rows_toxic = features(w), row_of_word(w), np.array(toxic, bool)
-    labels = _word_labels(slots, row, rows_toxic).astype(float)
+    """Fit the field on word labels, then the score on text labels.
+
+    Each step adds up what the parts of the texts say, so only their features are held all the time.
+    """
+    parts = list(_parts(texts, toxic))
+    labels = _word_labels(parts)
     weights = np.zeros(SLOTS)
     pace_w, pace_m = np.full(SLOTS, 1e-3), np.full((2, 2), 1e-3)
-    inner = np.ones(len(row), bool)
-    inner[w.first[:-1][np.diff(w.first) > 0]] = False
-    at = np.flatnonzero(inner)
     seen = np.zeros((2, 2))
-    np.add.at(seen, (labels[at - 1].astype(int), labels[at].astype(int)), 1)
+    for part, label in zip(parts, labels, strict=True):
+        at = _followers(part)
+        np.add.at(seen, (label[at - 1].astype(int), label[at].astype(int)), 1)
     moves = np.log((seen + 1) / (seen + 1).sum(axis=1, keepdims=True))
     for _ in range(steps):
-        scores = sum(weights[side] for side in slots)
-        p, ahead, behind = marginals(scores, w.first[:-1][np.diff(w.first) > 0], moves)
-        gradient = sum(np.bincount(side, labels - p, SLOTS) for side in slots) - 0.01 * weights
-        m, before, after = np.exp(moves), ahead[at - 1], np.exp(np.clip(scores, -30, 30))[at] * behind[at]
-        whole = m[0, 0] + m[0, 1] * after + before * (m[1, 0] + m[1, 1] * after)
-        pairs = m * [[(1 / whole).sum(), (after / whole).sum()], [(before / whole).sum(), (before * after / whole).sum()]]
+        gradient, pairs, m = -0.01 * weights, np.zeros((2, 2)), np.exp(moves)
+        for part, label in zip(parts, labels, strict=True):
+            scores = weights[part.slots].sum(axis=0)
+            p, ahead, behind = marginals(scores, part.begins(), moves)
+            for side in part.slots:
+                gradient += np.bincount(side, label - p, SLOTS)
+            at = _followers(part)
+            before, after = ahead[at - 1], np.exp(np.clip(scores, -30, 30))[at] * behind[at]
+            whole = m[0, 0] + m[0, 1] * after + before * (m[1, 0] + m[1, 1] * after)
+            pairs += m * [[(1 / whole).sum(), (after / whole).sum()], [(before / whole).sum(), (before * after / whole).sum()]]
         moved = seen - pairs - 0.01 * moves
         pace_w += gradient ** 2
         pace_m += moved ** 2
         weights += 0.5 * gradient / np.sqrt(pace_w)
         moves += 0.2 * moved / np.sqrt(pace_m)
-    p = marginals(sum(weights[side] for side in slots), w.first[:-1][np.diff(w.first) > 0], moves)[0]
-    x, fit = _text_features(p, w), np.zeros(3)
+    x = np.concatenate([_text_features(marginals(weights[part.slots].sum(axis=0), part.begins(), moves)[0], part.first)
+                        for part in parts])
+    rows_toxic, fit = np.array(toxic, bool), np.zeros(3)
     for _ in range(25):  # Newton steps of a logistic regression
         q = 1 / (1 + np.exp(-x @ fit))
         fit += np.linalg.solve((x * (q * (1 - q))[:, None]).T @ x + 0.01 * np.eye(3), x.T @ (rows_toxic - q) - 0.01 * fit)
     return Model(weights.astype(np.float32), moves, fit)
 
 
+def _followers(part: Part) -> np.ndarray:
+    """The words that have a word before them in their text."""
+    inner = np.ones(part.slots.shape[1], bool)
+    inner[part.begins()] = False
+    return np.flatnonzero(inner)
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE, characters: int = CHARACTERS) -> DataFrame:
     """``(text, toxic, turn)`` of at most ``rows`` labelled texts with at most ``characters`` in all, up to a quarter toxic.
 
@@ -186,7 +230,7 @@ def score_texts(docs: DataFrame, model: Model, key: str = "doc_id", text: str =
 def _scored(w: Words, model: Model) -> tuple[np.ndarray, np.ndarray]:
     """Each word's probability of being toxic, and each text's score."""
     p = marginals(model.weights[features(w)].sum(axis=0), w.first[:-1][np.diff(w.first) > 0], model.moves)[0]
-    return p, 1 / (1 + np.exp(-_text_features(p, w) @ model.fit))
+    return p, 1 / (1 + np.exp(-_text_features(p, w.first) @ model.fit))
 
 
 def _spans(w: Words, p: np.ndarray) -> list[list[dict]]:

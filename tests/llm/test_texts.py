@@ -9,6 +9,7 @@ import os
 import random
 import re
 import time
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -173,6 +174,18 @@ def test_toxic_spans_on_held_out_texts(spark):
     assert drop_toxic(docs, model).count() == sum(r.score < 0.5 for r in got.values())
 
 
+def test_toxicity_is_learned_in_little_memory():
+    rng = random.Random(9)
+    common = [f"word{i}" for i in range(5000)]
+    truth = [i % 4 == 0 for i in range(800)]
+    texts = [" ".join(rng.choices(common, k=900) + ["grumblish"] * 3 * t) for t in truth]  # a made-up toxic word
+    tracemalloc.start()
+    model = learn(texts, truth, steps=2)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert model.weights.any() and most < 18 * sum(map(len, texts))
+
+
 def test_language_model_scores(spark, scratch):
     rng = random.Random(8)
     texts = [" ".join(rng.choices(["the", "cat", "sat", "on", "mats"], k=30)) for _ in range(200)] + [None, "", "zq xj vw kk"]
